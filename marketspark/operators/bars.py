@@ -73,6 +73,17 @@ def clean_adj_factor(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return factors, bad
 
 
+def typed_income(raw: DataFrame) -> DataFrame:
+    """Every distinct statement row with typed dates (unparsable or empty as NULL) and
+    NaN as NULL; no row is set aside."""
+    typed = raw.select(
+        "ts_code",
+        *[parse_optional_yyyymmdd(c).alias(c) for c in ("ann_date", "f_ann_date", "end_date")],
+        *[c for c in INCOME_COLUMNS if c not in ("ts_code", "ann_date", "f_ann_date", "end_date")],
+    )
+    return nan_to_null_all(typed.select(*INCOME_COLUMNS)).distinct()
+
+
 def clean_income(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every distinct statement row, amended versions included; typed dates, NaN as NULL."""
     end = parse_optional_yyyymmdd("end_date")
