@@ -15,7 +15,6 @@ CASES = [
     (L.load_adj_factors, L.LOAD_ADJ_FACTORS_SQL),
     (L.load_us_daily, L.LOAD_US_DAILY_SQL),
     (L.load_income_statements, L.LOAD_INCOME_STATEMENTS_SQL),
-    (L.merge_daily_increment, L.MERGE_DAILY_INCREMENT_SQL),
     (L.write_report_periods, L.WRITE_REPORT_PERIODS_SQL),
     (L.write_code_history, L.WRITE_CODE_HISTORY_SQL),
     (L.admit_batches, L.ADMIT_BATCHES_SQL),
@@ -54,10 +53,18 @@ def test_quarantine_and_older_delivery(spark, lake_root):
     assert spark.read.parquet(lake.path("_quarantine/daily")).count() == 1
 
 
-def test_merge_again_and_empty_batch_change_nothing(spark, odd_dir, lake_root):
-    first = sorted(map(tuple, L.merge_daily_increment(spark, odd_dir, lake_root).collect()))
+def test_merge_batch_wins_and_replays_change_nothing(spark, odd_dir, lake_root):
     lake = Lake(spark, lake_root)
-    batch = lake.read_table("daily").where(F.col("trade_date") >= F.lit("2024-06-01").cast("date"))
+    clean, _ = bar_ops.clean_daily(spark.read.parquet(f"{odd_dir}/daily.parquet"))
+    june = F.lit("2024-06-30").cast("date")
+    lake.write_by_month(clean.where(F.col("trade_date") <= june), "daily")
+    batch = clean.where(F.col("trade_date") >= F.lit("2024-06-01").cast("date")).withColumn("vol", F.col("vol") + 1)
+    assert L.merge_by_key(lake, batch, "daily")
+    first = sorted(map(tuple, lake.read_table("daily").select(*L.CLEAN["daily"].fieldNames()).collect()))
+    want = sorted(
+        map(tuple, clean.where(F.col("trade_date") < F.lit("2024-06-01").cast("date")).unionByName(batch).collect())
+    )
+    assert first == want
     assert L.merge_by_key(lake, batch, "daily")
     assert not L.merge_by_key(lake, batch.limit(0), "daily")
     again = sorted(map(tuple, lake.read_table("daily").select(*L.CLEAN["daily"].fieldNames()).collect()))
