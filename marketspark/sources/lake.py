@@ -100,7 +100,9 @@ class Lake:
 
     def write_by_period(self, df: DataFrame, dataset: str, period_col: str = "end_date") -> None:
         """Replace the report-period partitions that ``df`` touches."""
-        out = df.repartition(F.col(period_col)).sortWithinPartitions(period_col, "ts_code")
+        # Range partitioning continues into the code, so one very large period is split
+        # over several tasks (and files) instead of landing whole in one.
+        out = df.repartitionByRange(F.col(period_col), F.col("ts_code")).sortWithinPartitions(period_col, "ts_code")
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -111,7 +113,10 @@ class Lake:
     def write_by_code_bucket(self, df: DataFrame, dataset: str, buckets: int = CODE_BUCKETS) -> None:
         """Replace the code-bucket partitions that ``df`` touches."""
         out = df.withColumn("code_bucket", code_bucket("ts_code", buckets))
-        out = out.repartition(F.col("code_bucket")).sortWithinPartitions("ts_code")
+        # Ranged on (bucket, code, rest): a bucket holding a very active code is split over
+        # several tasks by the code's own rows rather than written by one.
+        order = ["code_bucket", "ts_code", *[c for c in ("trade_date", "end_date") if c in df.columns]]
+        out = out.repartitionByRange(*[F.col(c) for c in order]).sortWithinPartitions(*order[1:])
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
