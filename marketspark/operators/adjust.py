@@ -69,3 +69,30 @@ def adjusted_prices(bars: DataFrame, factors: DataFrame, anchor: str = "max") ->
     hfq = [(F.col(p) * F.col("adj_factor")).alias(f"hfq_{p}") for p in BAR_PRICE_COLUMNS]
     base = [c for c in ADJUSTED_COLUMNS[:13]]
     return out.select(*base, *qfq, *hfq)
+
+
+def reconcile_closes(bars: DataFrame, factors: DataFrame, sessions: int = 30, tolerance: float = 1e-4) -> DataFrame:
+    """Per code over the last ``sessions`` distinct trade dates: ``n_compared`` bars,
+    ``n_mismatch`` where the close anchored on the largest factor and the close anchored
+    on the latest factor differ by more than ``tolerance`` (or only one is NULL),
+    ``max_abs_diff`` and ``status``.
+
+    Both anchors come from one grouped pass over the bars with factors; the session list
+    is a top-k of distinct dates (``sessions`` rows), broadcast to the bars."""
+    joined = attach_factors(bars, factors)
+    anchors = joined.groupBy("ts_code").agg(
+        F.max("adj_factor").alias("_max"),
+        F.max_by("adj_factor", F.when(F.col("adj_factor").isNotNull(), F.col("trade_date"))).alias("_last"),
+    )
+    recent = bars.select("trade_date").distinct().orderBy(F.col("trade_date").desc()).limit(sessions)
+    window = joined.join(F.broadcast(recent), "trade_date").join(anchors, "ts_code")
+    local = F.try_divide(F.col("close") * F.col("adj_factor"), F.col("_max"))
+    source = F.try_divide(F.col("close") * F.col("adj_factor"), F.col("_last"))
+    diff = F.abs(local - source)
+    same = local.eqNullSafe(source) | F.coalesce(diff <= tolerance, F.lit(False))
+    report = window.groupBy("ts_code").agg(
+        F.count(F.lit(1)).alias("n_compared"),
+        F.count_if(~same).alias("n_mismatch"),
+        F.max(diff).alias("max_abs_diff"),
+    )
+    return report.withColumn("status", F.when(F.col("n_mismatch") == 0, F.lit("ok")).otherwise(F.lit("mismatch")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.operators.adjust import ADJUSTED_COLUMNS, adjusted_prices
+from marketspark.operators.adjust import ADJUSTED_COLUMNS, adjusted_prices, reconcile_closes
 from marketspark.operators.bars import clean_adj_factor, clean_daily
 from marketspark.session import resolve_lake
 from marketspark.sources.lake import Lake
@@ -63,6 +63,25 @@ ADJUSTED_IN_RANGE_SQL = (
 )
 
 
+#: Per code over the last 30 sessions: closes anchored on the largest factor against closes
+#: anchored on the latest factor, compared within 1e-4.
+RECONCILE_ADJUSTED_SQL = "WITH" + CLEAN_BARS_AND_FACTORS_SQL + """,
+j AS (SELECT b.ts_code, b.trade_date, b.close, f.adj_factor FROM bars b LEFT JOIN factors f USING (ts_code, trade_date)),
+a AS (SELECT ts_code, max(adj_factor) AS amax, arg_max(adj_factor, trade_date) FILTER (WHERE adj_factor IS NOT NULL) AS alast
+      FROM j GROUP BY 1),
+s AS (SELECT DISTINCT trade_date FROM bars ORDER BY 1 DESC LIMIT 30),
+c AS (SELECT j.ts_code,
+             CASE WHEN amax = 0 THEN NULL ELSE close * adj_factor / amax END AS local_qfq,
+             CASE WHEN alast = 0 THEN NULL ELSE close * adj_factor / alast END AS source_qfq
+      FROM j JOIN a USING (ts_code) WHERE j.trade_date IN (SELECT trade_date FROM s))
+SELECT ts_code, count(*) AS n_compared,
+       count(*) FILTER (WHERE NOT (local_qfq IS NOT DISTINCT FROM source_qfq
+                                   OR coalesce(abs(local_qfq - source_qfq) <= 1e-4, false))) AS n_mismatch,
+       max(abs(local_qfq - source_qfq)) AS max_abs_diff,
+       CASE WHEN n_mismatch = 0 THEN 'ok' ELSE 'mismatch' END AS status
+FROM c GROUP BY 1"""
+
+
 def clean_bars_and_factors(
     spark: SparkSession, source_root: str, start: str | None = None, end: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -121,3 +140,11 @@ def adjusted_daily_flagship(spark: SparkSession, source_root: str) -> DataFrame:
     """Adjusted prices for every bar, computed without writing (for smoke runs)."""
     bars, factors = clean_bars_and_factors(spark, source_root)
     return adjusted_prices(bars, factors)
+
+
+def reconcile_adjusted(spark: SparkSession, source_root: str, sessions: int = 30, tolerance: float = 1e-4) -> DataFrame:
+    """Per code, compare the local forward-adjusted closes (anchored on the largest
+    factor) with a second source's (anchored, as vendors do, on the latest factor) over
+    the last ``sessions`` trade dates; codes whose factor fell late show as mismatches."""
+    bars, factors = clean_bars_and_factors(spark, source_root)
+    return reconcile_closes(bars, factors, sessions, tolerance)

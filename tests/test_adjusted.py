@@ -8,6 +8,8 @@ from marketspark.operators.adjust import adjusted_prices
 from marketspark.plans.adjusted import (
     ADJUSTED_DAILY_SQL,
     ADJUSTED_IN_RANGE_SQL,
+    RECONCILE_ADJUSTED_SQL,
+    reconcile_adjusted,
     adjusted_prices_in_range,
     build_adjusted_daily,
 )
@@ -39,3 +41,9 @@ def test_falling_factor_anchor(spark):
     assert [tuple(r) for r in rows] == [(5.0, 10.0), (5.0, 10.0), (None, None), (6.0, 12.0)]
     first_day = adjusted_prices(bars.where(F.col("trade_date") == days[0]), factors)
     assert first_day.first()["qfq_close"] == 10.0
+
+
+def test_reconcile_matches_sql_and_finds_falling_factors(spark, sf001, odd_dir):
+    for root in (sf001, odd_dir):
+        assert_same_rows(reconcile_adjusted(spark, root), RECONCILE_ADJUSTED_SQL, root)
+    assert reconcile_adjusted(spark, sf001).where("status = 'mismatch'").count() > 0
