@@ -1,4 +1,4 @@
-"""Reads and merges over event and reference tables: IPO lists, name changes, macro
+"""Reads and merges over event and lookup tables: IPO lists, name changes, macro
 series, disclosure schedules, money flow, suspensions and index lists.
 
 All are plain filters, unions and keyed merges over a DataFrame with the named columns;

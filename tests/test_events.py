@@ -1,4 +1,4 @@
-"""Event and reference-table operators on small rows built here, and stale codes against
+"""Event and lookup-table operators on small rows built here, and stale codes against
 DuckDB."""
 
 import datetime as dt
