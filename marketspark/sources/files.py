@@ -64,21 +64,66 @@ def unified_schema(schemas: Sequence[StructType]) -> StructType:
     return StructType([StructField(n, t, True) for n, t in types.items()])
 
 
+def _arrow_location(path: str) -> tuple[object, str]:
+    """A pyarrow file system and path for a Hadoop-style file URI."""
+    import pyarrow.fs as pafs
+
+    if path.startswith("file:/") and not path.startswith("file://"):
+        path = "file://" + path[len("file:"):]
+    return pafs.FileSystem.from_uri(path)
+
+
+def footer_fingerprints(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """``(path, fingerprint)`` of every file: its physical Parquet schema (names, types
+    and nullability, without key-value metadata) as text.
+
+    The footers are read by the tasks of one job, a few hundred files per task, rather
+    than one by one on the driver."""
+    import pyarrow.parquet as pq
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            prints = []
+            for path in batch["path"]:
+                fs, inner = _arrow_location(path)
+                schema = pq.read_schema(inner, filesystem=fs).remove_metadata()
+                prints.append(schema.to_string(show_field_metadata=False, show_schema_metadata=False))
+            yield pd.DataFrame({"path": batch["path"], "fingerprint": prints})
+
+    slices = max(1, min(len(files) // 200 + 1, spark.sparkContext.defaultParallelism * 4))
+    paths = spark.createDataFrame(pd.DataFrame({"path": list(files)})).repartition(slices)
+    return paths.mapInPandas(read, "path string, fingerprint string")
+
+
+def group_by_footer(spark: SparkSession, files: Sequence[str]) -> list[tuple[StructType, list[str]]]:
+    """Files grouped by physical schema, each group with the Spark schema of its files.
+
+    Footers are fingerprinted in one distributed job, and Spark reads one footer per
+    distinct fingerprint. When the tasks cannot open the file system with Arrow, each
+    footer is read through Spark instead (one small job per file)."""
+    try:
+        rows = footer_fingerprints(spark, files).groupBy("fingerprint").agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()
+        grouped = [list(r["paths"]) for r in sorted(rows, key=lambda r: r["paths"][0])]
+    except Exception:
+        by_schema: dict[str, list[str]] = {}
+        for f in files:
+            by_schema.setdefault(spark.read.parquet(f).schema.json(), []).append(f)
+        grouped = list(by_schema.values())
+    return [(spark.read.parquet(paths[0]).schema, paths) for paths in grouped]
+
+
 def read_drifting(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
     """Read every data file under ``root`` although files differ in columns and physical
-    types: files are grouped by their own schema (read from each footer), each group is
-    read with that schema, columns are aligned by name and cast to ``schema`` (default:
+    types: files are grouped by their own schema (see :func:`group_by_footer`), each group
+    is read with that schema, columns are aligned by name and cast to ``schema`` (default:
     :func:`unified_schema`), and missing columns are NULL."""
     files = list_data_files(spark, root)
     if not files:
         raise FileNotFoundError(f"no data files under {root}")
-    groups: dict[str, tuple[StructType, list[str]]] = {}
-    for f in files:
-        s = spark.read.parquet(f).schema
-        groups.setdefault(s.json(), (s, []))[1].append(f)
-    target = schema or unified_schema([s for s, _ in groups.values()])
+    groups = group_by_footer(spark, files)
+    target = schema or unified_schema([s for s, _ in groups])
     parts = []
-    for s, paths in groups.values():
+    for s, paths in groups:
         df = spark.read.schema(s).parquet(*paths)
         parts.append(
             df.select(

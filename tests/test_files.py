@@ -18,6 +18,19 @@ def test_read_drifting_aligns_by_name(spark, tmp_path):
     assert rows == [("A", 1.0, 2.0, None), ("B", 1.5, None, None), ("C", 3.0, None, "x")]
 
 
+def test_footer_fingerprints_group_files_by_physical_schema(spark, tmp_path):
+    root = str(tmp_path / "fp")
+    spark.range(40).selectExpr("cast(id as string) as code", "id as vol").repartition(4).write.parquet(f"{root}/a")
+    spark.range(10).selectExpr("cast(id as string) as code", "cast(id as double) as vol").repartition(2).write.parquet(f"{root}/b")
+    paths = files.list_data_files(spark, root)
+    prints = {r.path: r.fingerprint for r in files.footer_fingerprints(spark, paths).collect()}
+    assert set(prints) == set(paths) and len(paths) == 6
+    assert len(set(prints.values())) == 2
+    groups = files.group_by_footer(spark, paths)
+    assert sorted(len(g) for _, g in groups) == [2, 4]
+    assert {schema["vol"].dataType.simpleString() for schema, _ in groups} == {"bigint", "double"}
+
+
 def test_diff_file_sets_statuses(spark):
     schema = "path string, size long, digest string"
     left = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y"), ("c", 3, "z")], schema)
