@@ -24,7 +24,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.session import checkpoint_dir
+from marketspark.session import scratch_root
 
 CODE_BUCKETS = 64
 
@@ -199,10 +199,16 @@ def load_log_rows(
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint directory and return a DataFrame that no
-    longer depends on its inputs (needed before overwriting a path the plan reads)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as Parquet in a fresh folder under the shared checkpoint
+    directory and return a DataFrame read from it, which no longer depends on its inputs
+    (needed before overwriting a path the plan reads, and to keep iterative plans flat).
+
+    Unlike an RDD checkpoint, the write computes ``df`` once (an RDD checkpoint runs its
+    last stage a second time to save it), stores it compressed and columnar, and the
+    read-back carries file sizes that adaptive execution uses for its join choices."""
+    path = scratch_root(df.sparkSession, "lineage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
