@@ -10,6 +10,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType,
+    ByteType,
+    DateType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    ShortType,
+    TimestampType,
+)
 
 from marketspark.functions.dates import parse_optional_yyyymmdd, parse_yyyymmdd
 from marketspark.functions.numeric import nan_to_null_all
@@ -27,15 +38,26 @@ INCOME_COLUMNS = (
 )
 
 
+#: Types whose ``max_by`` buffer is fixed-width, so the aggregate runs as a hash aggregate.
+_FIXED_WIDTH = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, BooleanType, DateType, TimestampType)
+
+
 def newest_delivery(df: DataFrame, keys: Sequence[str] = ("ts_code", "trade_date"), order_col: str = "fetched_at") -> DataFrame:
     """One row per key: the delivery with the greatest ``order_col``.
 
     Planned as a grouped ``max_by`` so repeated deliveries are combined map-side before the
     shuffle; a hot key (one security re-delivered many times) is reduced per input split
-    and never gathered whole. Rows equal in the key and ``order_col`` are copies.
+    and never gathered whole. Rows equal in the key and ``order_col`` are copies, so when
+    every other column is fixed-width (bars: prices, volumes, the landing time) each is
+    picked by its own ``max_by`` and the aggregate stays a hash aggregate; otherwise the
+    row is picked as one struct, which Spark aggregates by sorting.
     """
     rest = [c for c in df.columns if c not in keys]
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(order_col)).alias("_row"))
+    order = F.col(order_col)
+    if all(isinstance(df.schema[c].dataType, _FIXED_WIDTH) for c in rest):
+        picked = df.groupBy(*keys).agg(*[(F.max(c) if c == order_col else F.max_by(c, order)).alias(c) for c in rest])
+        return picked.select(*df.columns)
+    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), order).alias("_row"))
     return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*df.columns)
 
 
