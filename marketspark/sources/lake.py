@@ -85,10 +85,15 @@ class Lake:
 
     # ------------------------------------------------------------------ writes
     def write_by_month(self, df: DataFrame, dataset: str, date_col: str = "trade_date") -> None:
-        """Replace the ``year``/``month`` partitions that ``df`` touches."""
+        """Replace the ``year``/``month`` partitions that ``df`` touches.
+
+        Rows are rebalanced on the month: adaptive execution gives each month its own
+        write tasks, splits a large month by size and merges small ones, so files are
+        neither tiny nor unbounded and no sampling pass over the input is needed. Files
+        are sorted by code and date, which keeps the row-group statistics tight."""
         out = (
             df.select("*", *month_keys(date_col))
-            .repartitionByRange(F.col(date_col))
+            .hint("rebalance", "year", "month")
             .sortWithinPartitions("year", "month", "ts_code", date_col)
         )
         (
@@ -100,9 +105,9 @@ class Lake:
 
     def write_by_period(self, df: DataFrame, dataset: str, period_col: str = "end_date") -> None:
         """Replace the report-period partitions that ``df`` touches."""
-        # Range partitioning continues into the code, so one very large period is split
-        # over several tasks (and files) instead of landing whole in one.
-        out = df.repartitionByRange(F.col(period_col), F.col("ts_code")).sortWithinPartitions(period_col, "ts_code")
+        # Rebalanced on the period: adaptive execution splits one very large period over
+        # several tasks (and files) by size instead of landing it whole in one.
+        out = df.hint("rebalance", period_col).sortWithinPartitions(period_col, "ts_code")
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -113,10 +118,10 @@ class Lake:
     def write_by_code_bucket(self, df: DataFrame, dataset: str, buckets: int = CODE_BUCKETS) -> None:
         """Replace the code-bucket partitions that ``df`` touches."""
         out = df.withColumn("code_bucket", code_bucket("ts_code", buckets))
-        # Ranged on (bucket, code, rest): a bucket holding a very active code is split over
-        # several tasks by the code's own rows rather than written by one.
+        # Rebalanced on the bucket: a bucket holding a very active code is split over
+        # several tasks by size rather than written by one.
         order = ["code_bucket", "ts_code", *[c for c in ("trade_date", "end_date") if c in df.columns]]
-        out = out.repartitionByRange(*[F.col(c) for c in order]).sortWithinPartitions(*order[1:])
+        out = out.hint("rebalance", "code_bucket").sortWithinPartitions(*order[1:])
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

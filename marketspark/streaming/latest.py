@@ -59,7 +59,8 @@ def merge_latest_state(lake: Lake, batch: DataFrame, dataset: str = "load_state"
         stored = lake.read(dataset).join(F.broadcast(touched), "dataset", "left_semi").select(*LOG_COLUMNS)
         latest = cut_lineage(latest_attempts(stored.unionByName(latest)).select(*LOG_COLUMNS))
     (
-        latest.repartitionByRange("dataset", "partition_key")
+        latest.hint("rebalance", "dataset")
+        .sortWithinPartitions("dataset", "partition_key")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dataset")
