@@ -69,3 +69,31 @@ def test_merge_batch_wins_and_replays_change_nothing(spark, odd_dir, lake_root):
     assert not L.merge_by_key(lake, batch.limit(0), "daily")
     again = sorted(map(tuple, lake.read_table("daily").select(*L.CLEAN["daily"].fieldNames()).collect()))
     assert first == again
+
+
+def test_newest_delivery_picks_whole_rows_on_both_plans(spark):
+    t = dt.datetime(2024, 1, 5, 12, 0)
+    rows = [
+        ("A", "20240102", 10.0, 100.0, t, "x"),
+        ("A", "20240102", 10.5, None, t + dt.timedelta(hours=1), None),
+        ("A", "20240102", 10.5, None, t + dt.timedelta(hours=1), None),
+        ("A", "20240103", None, 7.0, t, "y"),
+        ("B", "20240102", 9.0, float("nan"), t - dt.timedelta(days=3), "z"),
+        ("B", "20240102", 8.0, 5.0, t - dt.timedelta(days=4), "w"),
+    ]
+    df = spark.createDataFrame(rows, "ts_code string, trade_date string, close double, vol double, fetched_at timestamp, note string")
+    fixed = bar_ops.newest_delivery(df.drop("note"))
+    assert "SortAggregate" not in fixed._jdf.queryExecution().executedPlan().toString()
+    by_struct = bar_ops.newest_delivery(df).drop("note")
+    want = {
+        ("A", "20240102"): (10.5, None, t + dt.timedelta(hours=1)),
+        ("A", "20240103"): (None, 7.0, t),
+        ("B", "20240102"): (9.0, float("nan"), t - dt.timedelta(days=3)),
+    }
+    for got in (fixed, by_struct):
+        rows_ = {(r.ts_code, r.trade_date): (r.close, r.vol, r.fetched_at) for r in got.collect()}
+        assert rows_.keys() == want.keys()
+        for k, (c, v, f) in want.items():
+            gc, gv, gf = rows_[k]
+            assert gc == c and gf == f
+            assert (gv is None and v is None) or (gv != gv and v != v) or gv == v
