@@ -12,6 +12,6 @@ every day is handled in one distributed job:
 * ``streaming``  - Structured Streaming versions of the landing jobs
 """
 
-from marketspark.session import build_session, scratch_root
+from marketspark.session import build_session, cluster_conf, scratch_root
 
-__all__ = ["build_session", "scratch_root"]
+__all__ = ["build_session", "cluster_conf", "scratch_root"]

@@ -25,6 +25,26 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, executor_cores: int, executors: int) -> dict[str, str]:
+    """Sizing for a cluster run over about ``input_bytes`` of vendor Parquet.
+
+    One shuffle partition per GiB of input, never fewer than three per core: column
+    pruning and map-side combining (repeated deliveries, partial aggregates) shrink what
+    is shuffled well below the input, and adaptive execution merges partitions toward
+    256 MB and splits skewed ones above 1 GB. Scan splits are 256 MB, which a task reads
+    within its share of executor memory. Example: 100 TB on 1000 executors of 8 cores
+    gives about 93,000 shuffle partitions."""
+    cores = max(1, executor_cores * executors)
+    partitions = max(3 * cores, -(-input_bytes // (1 << 30)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1 << 30),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "marketspark", **conf: str) -> SparkSession:
     """Create (or reuse) a session with :data:`RECOMMENDED_CONF` plus ``conf`` overrides."""
     builder = SparkSession.builder.appName(app_name)
