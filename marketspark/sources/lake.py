@@ -143,9 +143,13 @@ class Lake:
         return True
 
     def append_load_log(self, rows: DataFrame) -> None:
-        """Append load-log rows ``(dataset, partition_key, status, updated_at, row_count, error)``."""
+        """Append load-log rows ``(dataset, partition_key, status, updated_at, row_count, error)``.
+
+        An append holds one row per partition key written (days, periods or codes), so it
+        is written as one file; the shuffle into that one task keeps the work that produced
+        the rows parallel, which ``coalesce(1)`` would not."""
         cols = ["dataset", "partition_key", "status", "updated_at", "row_count", "error"]
-        rows.select(*cols).coalesce(1).write.mode("append").parquet(self.path("ingestion_state"))
+        rows.select(*cols).repartition(1).write.mode("append").parquet(self.path("ingestion_state"))
 
     # ------------------------------------------------------------------- reads
     def read(self, dataset: str, schema=None) -> DataFrame:
