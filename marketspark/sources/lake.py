@@ -165,6 +165,26 @@ class Lake:
             df = df.where(month_range_predicate(start, end))
         return df
 
+    def read_touched(self, dataset: str, touched: DataFrame) -> DataFrame:
+        """The rows of ``dataset`` in the partitions that ``touched`` names (its columns are
+        partition columns of the dataset), with the partition columns kept.
+
+        The distinct partition values are few by construction - months of the calendar,
+        hash buckets, dataset names - so they are brought to the driver and applied as a
+        static partition filter, and only those folders are listed and read. A semi-join
+        with the touched values would read every partition: Spark prunes dynamically only
+        when the other side carries a selective filter."""
+        cols = touched.columns
+        values = touched.distinct().collect()
+        table = self.read(dataset)
+        match = F.lit(False)
+        for row in values:
+            term = F.lit(True)
+            for c in cols:
+                term = term & (F.col(c).isNull() if row[c] is None else F.col(c) == F.lit(row[c]))
+            match = match | term
+        return table.where(match)
+
     def read_table(self, dataset: str) -> DataFrame:
         """A partitioned dataset without its partition helper columns."""
         df = self.read(dataset)

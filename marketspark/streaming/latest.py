@@ -42,7 +42,7 @@ def merge_newest_by_month(lake: Lake, batch: DataFrame, dataset: str, keys=("ts_
         return
     if lake.exists(dataset):
         months = batch.select(*month_keys("trade_date")).distinct()
-        stored = lake.read(dataset).join(F.broadcast(months), ["year", "month"], "left_semi").drop("year", "month")
+        stored = lake.read_touched(dataset, months).drop("year", "month")
         batch = cut_lineage(_newest(stored.select(*batch.columns).unionByName(batch), keys, order_col))
     lake.write_by_month(batch, dataset)
 
@@ -56,7 +56,7 @@ def merge_latest_state(lake: Lake, batch: DataFrame, dataset: str = "load_state"
         return
     if lake.exists(dataset):
         touched = latest.select("dataset").distinct()
-        stored = lake.read(dataset).join(F.broadcast(touched), "dataset", "left_semi").select(*LOG_COLUMNS)
+        stored = lake.read_touched(dataset, touched).select(*LOG_COLUMNS)
         latest = cut_lineage(latest_attempts(stored.unionByName(latest)).select(*LOG_COLUMNS))
     (
         latest.hint("rebalance", "dataset")

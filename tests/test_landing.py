@@ -97,3 +97,15 @@ def test_newest_delivery_picks_whole_rows_on_both_plans(spark):
             gc, gv, gf = rows_[k]
             assert gc == c and gf == f
             assert (gv is None and v is None) or (gv != gv and v != v) or gv == v
+
+
+def test_touched_partitions_prune_the_scan(spark, lake_root):
+    lake = Lake(spark, lake_root)
+    rows = [("A", dt.date(2024, m, 3), float(m)) for m in (1, 2, 3)] + [("B", dt.date(2023, 12, 4), 1.0)]
+    lake.write_by_month(spark.createDataFrame(rows, "ts_code string, trade_date date, close double"), "bars")
+    touched = spark.createDataFrame([(2024, 2), (2023, 12)], "year int, month int")
+    got = lake.read_touched("bars", touched)
+    assert sorted((r.ts_code, r.month) for r in got.collect()) == [("A", 2), ("B", 12)]
+    scan = [line for line in got._jdf.queryExecution().executedPlan().toString().split("\n") if "PartitionFilters" in line]
+    assert scan and "(month" in scan[0] and "(year" in scan[0]
+    assert lake.read_touched("bars", touched.where("year = 1999")).count() == 0
