@@ -47,3 +47,17 @@ def test_reconcile_matches_sql_and_finds_falling_factors(spark, sf001, odd_dir):
     for root in (sf001, odd_dir):
         assert_same_rows(reconcile_adjusted(spark, root), RECONCILE_ADJUSTED_SQL, root)
     assert reconcile_adjusted(spark, sf001).where("status = 'mismatch'").count() > 0
+
+
+def test_range_reaches_both_scans_and_aggregates_by_hash(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = adjusted_prices_in_range(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
+    assert len(scans) >= 2
+    for scan in scans:
+        pushed = scan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+        assert "GreaterThanOrEqual(trade_date,20240101)" in pushed and "LessThanOrEqual(trade_date,20240630)" in pushed
+    assert "SortAggregate" not in plan
