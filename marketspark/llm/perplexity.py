@@ -25,6 +25,7 @@ QUANTILE = 0.995
 #: Rows of each table of the folded model; two runs that fall on one row share it.
 _BITS = 20
 _PAD = "\0" * (ORDER - 1)
+_FACTORS = mix(np.arange(1, ORDER + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _laid_out(texts: list[str]) -> tuple[str, np.ndarray, np.ndarray, np.ndarray]:
@@ -42,7 +43,7 @@ def _hashes(codes: np.ndarray, at: np.ndarray, most: int) -> Iterator[np.ndarray
     """Hashes of the runs of 1 to ``most`` characters that end at ``at``."""
     total = np.zeros(len(at), np.uint64)
     for back in range(most):
-        total = total + (codes[at - back].astype(np.uint64) + np.uint64(1)) * np.uint64((0x9E3779B97F4A7C15 * (2 * back + 1)) & (2**64 - 1))
+        total = total + (codes[at - back].astype(np.uint64) + np.uint64(1)) * _FACTORS[back]
         yield mix(total)
 
 
