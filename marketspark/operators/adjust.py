@@ -71,11 +71,13 @@ def adjusted_prices(bars: DataFrame, factors: DataFrame, anchor: str = "max") ->
     return out.select(*base, *qfq, *hfq)
 
 
-def reconcile_closes(bars: DataFrame, factors: DataFrame, sessions: int = 30, tolerance: float = 1e-4) -> DataFrame:
+def reconcile_closes(bars: DataFrame, factors: DataFrame, sessions: int = 30, tolerance: float = 1e-4, other: DataFrame | None = None) -> DataFrame:
     """Per code over the last ``sessions`` distinct trade dates: ``n_compared`` bars,
     ``n_mismatch`` where the close anchored on the largest factor and the close anchored
     on the latest factor differ by more than ``tolerance`` (or only one is NULL),
-    ``max_abs_diff`` and ``status``.
+    ``max_abs_diff`` and ``status``. With ``other`` (``ts_code, trade_date, close``), a second
+    source of adjusted closes takes the place of those anchored on the latest factor; a bar
+    that it lacks is a mismatch.
 
     Both anchors come from one grouped pass over the bars with factors; the session list
     is a top-k of distinct dates (``sessions`` rows), broadcast to the bars."""
@@ -88,6 +90,9 @@ def reconcile_closes(bars: DataFrame, factors: DataFrame, sessions: int = 30, to
     window = joined.join(F.broadcast(recent), "trade_date").join(anchors, "ts_code")
     local = F.try_divide(F.col("close") * F.col("adj_factor"), F.col("_max"))
     source = F.try_divide(F.col("close") * F.col("adj_factor"), F.col("_last"))
+    if other is not None:
+        window = window.join(other.select("ts_code", "trade_date", F.col("close").alias("_other")), ["ts_code", "trade_date"], "left")
+        source = F.col("_other")
     diff = F.abs(local - source)
     same = local.eqNullSafe(source) | F.coalesce(diff <= tolerance, F.lit(False))
     report = window.groupBy("ts_code").agg(

@@ -132,16 +132,19 @@ def stale_codes(
     effective_end: dt.date,
     as_of: dt.datetime,
     refresh_days: int = 7,
+    last_tried: DataFrame | None = None,
+    retry_hours: int = 24,
 ) -> DataFrame:
     """Codes a per-code dataset still has to fetch, with the range each lacks.
 
     ``codes`` (``ts_code, list_date``) is the expected set, ``latest`` (``ts_code,
     latest_date``) what is stored, ``last_loaded`` (``ts_code, last_loaded``) when each
-    code last completed. A code is ``absent`` with nothing stored (it lacks its listing
-    date, or the effective end when the listing date is unknown, through the effective
-    end), ``behind`` when its latest stored day precedes ``effective_end`` (it lacks the
+    code last completed. A code is ``absent`` with nothing stored (it lacks its history
+    from the listing date on; without one the start is NULL, which means all there is), ``behind`` when its latest stored day precedes ``effective_end`` (it lacks the
     days after it), and ``refresh`` when it is current but last completed more than
-    ``refresh_days`` before ``as_of`` (it is re-read over the same range)."""
+    ``refresh_days`` before ``as_of`` (it is re-read over the same range). Codes in
+    ``last_tried`` (``ts_code, last_tried``) whose last attempt, of any outcome, is less than
+    ``retry_hours`` before ``as_of`` are left for a later run."""
     end = F.lit(effective_end).cast("date")
     cutoff = F.lit(as_of).cast("timestamp") - F.make_dt_interval(days=F.lit(refresh_days))
     j = codes.select("ts_code", "list_date").distinct().join(latest, "ts_code", "left").join(last_loaded, "ts_code", "left")
@@ -151,9 +154,13 @@ def stale_codes(
         .when(F.col("last_loaded").isNull() | (F.col("last_loaded") < cutoff), F.lit("refresh"))
     )
     start = (
-        F.when(F.col("latest_date").isNull(), F.coalesce(F.least(F.col("list_date"), end), end))
+        F.when(F.col("latest_date").isNull(), F.when(F.col("list_date").isNotNull(), F.least(F.col("list_date"), end)))
         .when(F.col("latest_date") < end, F.date_add("latest_date", 1))
         .otherwise(F.col("latest_date"))
     )
     out = j.select("ts_code", reason.alias("reason"), start.alias("start_date"), end.alias("end_date"), "latest_date", "last_loaded")
-    return out.where(F.col("reason").isNotNull())
+    out = out.where(F.col("reason").isNotNull())
+    if last_tried is None:
+        return out
+    pause = F.lit(as_of).cast("timestamp") - F.make_dt_interval(hours=F.lit(retry_hours))
+    return out.join(last_tried.where(F.col("last_tried") > pause).select("ts_code"), "ts_code", "left_anti")

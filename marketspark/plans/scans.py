@@ -23,6 +23,7 @@ from marketspark.sources.vendor import read_vendor
 
 VENDOR_TABLES = (
     "daily", "adj_factor", "income", "stock_basic", "us_basic", "us_daily", "trade_cal", "us_tradecal", "ingestion_state",
+    "moneyflow", "suspend_d", "new_share", "namechange", "disclosure_date", "index_basic", "macro",
 )
 
 _DAILY_COLS = "ts_code, strptime(trade_date, '%Y%m%d')::DATE AS trade_date, " + ", ".join(
@@ -166,24 +167,46 @@ def scan_year_windows(spark: SparkSession, source_root: str, year: int | None =
     return events.where(F.col("year") == year) if year is not None else events
 
 
-def query_dataset(
+#: The time column of each vendor table that has one.
+TIME_COLUMNS = {
+    "daily": "trade_date", "adj_factor": "trade_date", "us_daily": "trade_date", "moneyflow": "trade_date",
+    "suspend_d": "trade_date", "income": "end_date", "disclosure_date": "end_date", "trade_cal": "cal_date",
+    "us_tradecal": "cal_date", "new_share": "ipo_date", "namechange": "start_date", "stock_basic": "list_date",
+    "us_basic": "list_date", "index_basic": "list_date",
+}
+
+
+def read_dataset(
     spark: SparkSession,
     source_root: str,
-    dataset: str = "daily",
+    dataset: str,
     where: Mapping[str, Any] | None = None,
-    start: str | None = "2024-01-01",
-    end: str | None = "2024-03-31",
-    columns: Sequence[str] = ("ts_code", "trade_date", "close"),
-    order_by: Sequence[tuple[str, bool]] = (("trade_date", True), ("close", False)),
-    limit: int | None = 100,
+    start: str | None = None,
+    end: str | None = None,
+    columns: Sequence[str] | None = None,
+    order_by: Sequence[tuple[str, bool]] = (),
+    limit: int | None = None,
 ) -> DataFrame:
-    """Generic read: equality filter, inclusive trade-date range, order, limit, then
-    projection; stored rows count as they are. Default: 900100.SH closes of 2024Q1."""
-    where = {"ts_code": "900100.SH"} if where is None else where
+    """Generic read of any vendor table: equality filter, inclusive range on the table's own
+    time column, order, limit, then projection; stored rows count as they are. A range on a
+    table without a time column is an error."""
     raw = read_vendor(spark, source_root, dataset)
-    if "trade_date" in raw.columns:
-        raw = raw.where(q.raw_date_text_range("trade_date", start, end)).withColumn("trade_date", parse_yyyymmdd("trade_date"))
-    return q.query_dataset(nan_to_null_all(raw), where, "trade_date", start, end, columns, order_by, limit)
+    date_col = TIME_COLUMNS.get(dataset)
+    if date_col is None and (start or end):
+        raise ValueError(f"{dataset} has no time column to range on")
+    if date_col is not None:
+        if start or end:
+            raw = raw.where(q.raw_date_text_range(date_col, start, end))
+        raw = raw.withColumn(date_col, parse_optional_yyyymmdd(date_col))
+    return q.query_dataset(nan_to_null_all(raw), where, date_col if start or end else None, start, end, columns, order_by, limit)
+
+
+def query_dataset(spark: SparkSession, source_root: str) -> DataFrame:
+    """The generic read shown on one security's closes of a quarter, newest first."""
+    return read_dataset(
+        spark, source_root, "daily", {"ts_code": "900100.SH"}, "2024-01-01", "2024-03-31",
+        ("ts_code", "trade_date", "close"), (("trade_date", True), ("close", False)), 100,
+    )
 
 
 def register_views(spark: SparkSession, source_root: str) -> list[str]:
@@ -227,10 +250,10 @@ def latest_date_per_code(spark: SparkSession, source_root: str) -> DataFrame:
     return days.groupBy("ts_code").agg(F.max("d").alias("latest_date"), F.count("d").alias("n_days"))
 
 
-def earliest_listing(spark: SparkSession, source_root: str, default: str = "2005-01-01") -> DataFrame:
-    """The earliest valid listing date of the US master, else ``default``: the start date
-    for loading bars of a whole master."""
-    master = read_vendor(spark, source_root, "us_basic")
+def earliest_listing(spark: SparkSession, source_root: str, default: str = "2004-01-01", table: str = "us_basic") -> DataFrame:
+    """The earliest valid listing date of the master ``table``, else ``default``: the start
+    date for loading bars of a whole master."""
+    master = read_vendor(spark, source_root, table)
     first = master.agg(F.min(parse_optional_yyyymmdd("list_date")).alias("_d"))
     return first.select(F.coalesce("_d", F.lit(default).cast("date")).alias("start_date"))
 

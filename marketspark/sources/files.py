@@ -99,16 +99,9 @@ def group_by_footer(spark: SparkSession, files: Sequence[str]) -> list[tuple[Str
     """Files grouped by physical schema, each group with the Spark schema of its files.
 
     Footers are fingerprinted in one distributed job, and Spark reads one footer per
-    distinct fingerprint. When the tasks cannot open the file system with Arrow, each
-    footer is read through Spark instead (one small job per file)."""
-    try:
-        rows = footer_fingerprints(spark, files).groupBy("fingerprint").agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()
-        grouped = [list(r["paths"]) for r in sorted(rows, key=lambda r: r["paths"][0])]
-    except Exception:
-        by_schema: dict[str, list[str]] = {}
-        for f in files:
-            by_schema.setdefault(spark.read.parquet(f).schema.json(), []).append(f)
-        grouped = list(by_schema.values())
+    distinct fingerprint. A footer that cannot be read fails the job."""
+    rows = footer_fingerprints(spark, files).groupBy("fingerprint").agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()
+    grouped = [list(r["paths"]) for r in sorted(rows, key=lambda r: r["paths"][0])]
     return [(spark.read.parquet(paths[0]).schema, paths) for paths in grouped]
 
 
@@ -121,10 +114,12 @@ def read_drifting(spark: SparkSession, root: str, schema: StructType | None = No
     if not files:
         raise FileNotFoundError(f"no data files under {root}")
     groups = group_by_footer(spark, files)
+    # Partition columns are in the folder names: the root tells Spark which they are.
+    groups = [(spark.read.option("basePath", root).parquet(paths[0]).schema, paths) for _, paths in groups]
     target = schema or unified_schema([s for s, _ in groups])
     parts = []
     for s, paths in groups:
-        df = spark.read.schema(s).parquet(*paths)
+        df = spark.read.schema(s).option("basePath", root).parquet(*paths)
         parts.append(
             df.select(
                 *[
@@ -200,8 +195,10 @@ def read_pages(
     """Read a paged source for every key (a date, period or code) of ``keys``.
 
     Keys are spread over tasks; each task asks ``fetch(key, offset, page_size)`` for
-    successive pages of its keys until a page is short or empty (or ``max_pages`` pages
-    were read) and streams the pages out as Arrow batches. The output has ``schema`` plus
+    successive pages of its keys until a page is short or empty and streams the pages out
+    as Arrow batches. A key whose ``max_pages``-th page is still full fails the job: the
+    source is larger than expected, or repeats itself, and a part of it must not pass for
+    the whole. The output has ``schema`` plus
     the ``key`` and the ``page`` number each row came from."""
     out_schema = StructType([StructField("key", StringType()), StructField("page", IntegerType()), *schema.fields])
     names = [f.name for f in schema.fields]
@@ -218,6 +215,8 @@ def read_pages(
                         yield frame
                     if len(rows) < page_size:
                         break
+                else:
+                    raise RuntimeError(f"key {key!r} still has rows after {max_pages} pages of {page_size}")
 
     spread = keys.select(F.col(key_col).cast("string").alias(key_col)).distinct().repartition(F.col(key_col))
     return spread.mapInPandas(run, out_schema)

@@ -19,7 +19,7 @@ replaced, and rewriting the same rows gives the same table.
 from __future__ import annotations
 
 import time
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,14 +142,48 @@ class Lake:
         df.write.mode("overwrite").parquet(f"{self.path(dataset)}/version={version}")
         return True
 
+    # ------------------------------------------------------- replacing partitions
+    def replace_partitions(self, rows: DataFrame, dataset: str, parts: Sequence[str]) -> None:
+        """Replace the partitions that ``rows`` touch, so that a stop at any point loses nothing.
+
+        Overwriting a partition removes its old files before the new ones are in place. So
+        the whole new content is first written to a pending folder of the lake, then to the
+        dataset. A folder left by a stopped run is applied by :meth:`finish_pending`, which
+        every merge calls before it reads the dataset."""
+        folder = f"{self.root}/_pending/{dataset}/{time.time_ns()}-{'+'.join(parts)}"
+        rows.write.parquet(folder)
+        self._overwrite(self.spark.read.parquet(folder), dataset, parts)
+        fs, jpath = _hadoop_fs(self.spark, folder)
+        fs.delete(jpath, True)
+
+    def finish_pending(self, dataset: str) -> None:
+        """Apply the complete pending writes of stopped runs, oldest first, and mark them done."""
+        root = f"{self.root}/_pending/{dataset}"
+        for name in sorted(list_subdirs(self.spark, root)):
+            folder = f"{root}/{name}"
+            if path_exists(self.spark, f"{folder}/_SUCCESS") and not path_exists(self.spark, f"{folder}/_APPLIED"):
+                self._overwrite(self.spark.read.parquet(folder), dataset, name.split("-", 1)[1].split("+"))
+                fs, jpath = _hadoop_fs(self.spark, f"{folder}/_APPLIED")
+                fs.create(jpath).close()
+
+    def _overwrite(self, rows: DataFrame, dataset: str, parts: Sequence[str]) -> None:
+        order = [*parts, *[c for c in ("ts_code", "trade_date", "partition_key") if c in rows.columns and c not in parts]]
+        (
+            rows.hint("rebalance", *parts)
+            .sortWithinPartitions(*order)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*parts)
+            .parquet(self.path(dataset))
+        )
+
     def append_load_log(self, rows: DataFrame) -> None:
         """Append load-log rows ``(dataset, partition_key, status, updated_at, row_count, error)``.
 
-        An append holds one row per partition key written (days, periods or codes), so it
-        is written as one file; the shuffle into that one task keeps the work that produced
-        the rows parallel, which ``coalesce(1)`` would not."""
+        An append is usually small; adaptive execution gathers it into few files, and splits
+        it by size when very many partitions were written."""
         cols = ["dataset", "partition_key", "status", "updated_at", "row_count", "error"]
-        rows.select(*cols).repartition(1).write.mode("append").parquet(self.path("ingestion_state"))
+        rows.select(*cols).hint("rebalance").write.mode("append").parquet(self.path("ingestion_state"))
 
     # ------------------------------------------------------------------- reads
     def read(self, dataset: str, schema=None) -> DataFrame:

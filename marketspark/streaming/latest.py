@@ -37,35 +37,29 @@ def _newest(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
 def merge_newest_by_month(lake: Lake, batch: DataFrame, dataset: str, keys=("ts_code", "trade_date"), order_col="fetched_at") -> None:
     """Merge rows into a month-partitioned table so that per key the greatest
     ``order_col`` wins, rewriting only the months the batch touches."""
+    lake.finish_pending(dataset)
     batch = cut_lineage(_newest(batch, keys, order_col))
     if batch.isEmpty():
         return
     if lake.exists(dataset):
         months = batch.select(*month_keys("trade_date")).distinct()
         stored = lake.read_touched(dataset, months).drop("year", "month")
-        batch = cut_lineage(_newest(stored.select(*batch.columns).unionByName(batch), keys, order_col))
-    lake.write_by_month(batch, dataset)
+        batch = _newest(stored.select(*batch.columns).unionByName(batch), keys, order_col)
+    lake.replace_partitions(batch.select("*", *month_keys("trade_date")), dataset, ("year", "month"))
 
 
 def merge_latest_state(lake: Lake, batch: DataFrame, dataset: str = "load_state") -> None:
     """Merge load-log rows into the latest-state table (partitioned by dataset) so that per
     (dataset, partition_key) the greatest ``updated_at`` wins."""
-    latest = latest_attempts(batch).select(*LOG_COLUMNS)
-    latest = cut_lineage(latest)
+    lake.finish_pending(dataset)
+    latest = cut_lineage(latest_attempts(batch).select(*LOG_COLUMNS))
     if latest.isEmpty():
         return
     if lake.exists(dataset):
         touched = latest.select("dataset").distinct()
         stored = lake.read_touched(dataset, touched).select(*LOG_COLUMNS)
-        latest = cut_lineage(latest_attempts(stored.unionByName(latest)).select(*LOG_COLUMNS))
-    (
-        latest.hint("rebalance", "dataset")
-        .sortWithinPartitions("dataset", "partition_key")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dataset")
-        .parquet(lake.path(dataset))
-    )
+        latest = latest_attempts(stored.unionByName(latest)).select(*LOG_COLUMNS)
+    lake.replace_partitions(latest, dataset, ("dataset",))
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, max_files: int | None) -> None:
@@ -77,7 +71,7 @@ def _run(stream: DataFrame, handler, checkpoint: str, max_files: int | None) ->
 
 
 def stream_daily_latest(
-    spark: SparkSession, incoming: str, lake_root: str, checkpoint: str, max_files_per_batch: int | None = 1
+    spark: SparkSession, incoming: str, lake_root: str, checkpoint: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """Process every arrived file of raw daily bars under ``incoming`` into the lake's
     ``daily`` table (newest delivery per code and day, typed, NaN as NULL; rows with an
@@ -96,7 +90,7 @@ def stream_daily_latest(
 
 
 def stream_load_state(
-    spark: SparkSession, incoming: str, lake_root: str, checkpoint: str, max_files_per_batch: int | None = 1
+    spark: SparkSession, incoming: str, lake_root: str, checkpoint: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """Process every arrived file of load-log rows under ``incoming`` into the lake's
     ``load_state`` table (latest attempt per dataset and key) and return the table."""
