@@ -36,7 +36,7 @@ def source_targets(sources: DataFrame, weights: tuple[tuple[float, float], ...]
     all_rows = Window.orderBy(F.col("most") / F.col("weight"), F.asc_nulls_last("source"))
     before, whole = all_rows.rowsBetween(Window.unboundedPreceding, -1), all_rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     left = F.sum("source_size").over(whole) - F.coalesce(F.sum("most").over(before), F.lit(0.0))
-    rows = rows.withColumn("level", left / (F.sum("weight").over(whole) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))))
+    rows = rows.withColumn("level", F.try_divide(left, F.sum("weight").over(whole) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))))
     settled = F.first(F.when(F.col("most") > F.col("level") * F.col("weight"), F.col("level")), ignorenulls=True).over(whole)
     target = F.coalesce(F.least(F.col("most"), settled * F.col("weight")), F.lit(0.0))
     return rows.select("source", "source_size", target.alias("target"), "opening")
@@ -79,11 +79,11 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         (F.col("offset") + F.col("within")).alias("start"),
         F.round("target").cast("long").alias("words"),
     )
-    full = F.when(F.col("source_size") > 0, F.floor(F.col("words") / F.col("source_size"))).otherwise(0).cast("long")
+    full = F.coalesce(F.floor(F.try_divide("words", "source_size")), F.lit(0)).cast("long")
     rows = rows.withColumn("full", full)
     rows = rows.withColumn("part", F.greatest(F.lit(0), F.least(F.col("size"), F.col("words") - F.col("full") * F.col("source_size") - F.col("start"))))
     readings = F.when(F.col("size") > 0, F.col("full") + F.when(F.col("part") > 0, 1).otherwise(0)).otherwise(0)
-    moment = lambda k: due_at((k * F.col("source_size") + F.col("start")) / F.col("words"), F.col("opening"))
+    moment = lambda k: due_at(F.try_divide(k * F.col("source_size") + F.col("start"), F.col("words")), F.col("opening"))
     positions = F.when(readings > 0, F.transform(F.sequence(F.lit(0).cast("long"), readings - 1), moment))
     return rows.select(
         F.col("id").alias(id_col), "size", "source_size", "target",
@@ -95,7 +95,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def mixed_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` in training order, each once for every reading in ``mix``. A
     reading of which the mix takes less than half a document is left out."""
-    at = mix.groupBy(F.col(id_col).alias("_mixed")).agg(F.first("positions").alias("_positions"), F.first(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_readings"))
+    at = mix.groupBy(F.col(id_col).alias("_mixed")).agg(F.first("positions").alias("_positions"), F.first(F.coalesce(F.round(F.try_divide("taken", "size")), F.lit(0))).cast("int").alias("_readings"))
     readings = at.where("_readings > 0").select("_mixed", F.slice("_positions", 1, F.col("_readings")).alias("_positions"))
     found = docs.join(readings, docs[id_col].eqNullSafe(readings["_mixed"]))
     return found.select(*[docs[c] for c in docs.columns], F.explode("_positions").alias("_position")).orderBy("_position").drop("_position")

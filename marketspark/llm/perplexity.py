@@ -66,9 +66,10 @@ def _run_counts(texts: DataFrame) -> DataFrame:
 
 def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
     """``(run, size, log_prob, log_rest)`` for every run of 1 to ``order`` characters in
-    ``counts`` (``run``, ``n``).
+    ``counts`` (``run``, ``n``), and for every context.
 
-    ``log_prob`` is the probability of the last character after the others. ``log_rest`` is
+    ``log_prob`` is the probability of the last character after the others, null for the
+    padding that begins a text. ``log_rest`` is
     what a context passes on to the next shorter one, null if the run is never a context.
     Orders below the highest count the distinct characters that precede a run. The discounts
     for counts of one, two, and three or more follow from how many runs have counts of one
@@ -93,7 +94,9 @@ def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
         else:
             shorter = lower.select(F.col("run").alias("ending"), F.col("prob").alias("short_prob"))
             rows = rows.withColumn("ending", F.substring("run", 2, size - 1)).join(shorter, "ending").withColumn("prob", F.col("own") + F.col("rest") * F.col("short_prob"))
-            tables[-1] = tables[-1].join(contexts.select(F.col("context").alias("run"), F.log("rest").alias("log_rest")), "run", "left")
+            # The padding before a text is a context but never the end of a run.
+            onward = contexts.select(F.col("context").alias("run"), F.lit(size - 1).alias("size"), F.log("rest").alias("log_rest"))
+            tables[-1] = tables[-1].join(onward, ["run", "size"], "full")
         lower = cut_lineage(rows.select("run", "prob"))
         tables.append(lower.select("run", F.lit(size).alias("size"), F.log("prob").alias("log_prob")))
     tables[-1] = tables[-1].withColumn("log_rest", F.lit(None).cast("double"))
@@ -111,7 +114,8 @@ def _folded(model: DataFrame) -> np.ndarray:
                 *_, longest = _hashes(codes, np.arange(len(rows)) * size + size - 1, size)
                 yield pd.DataFrame({"size": size, "row": _row(longest), "log_prob": rows["log_prob"].to_numpy(), "log_rest": rows["log_rest"].to_numpy()})
 
-    rows = model.mapInPandas(run, "size int, row long, log_prob double, log_rest double").groupBy("size", "row").agg(F.max("log_prob").cast("float").alias("log_prob"), F.max(F.when(~F.isnan("log_rest"), F.col("log_rest"))).cast("float").alias("log_rest")).toPandas()
+    known = lambda c: F.max(F.when(~F.isnan(c), F.col(c))).cast("float").alias(c)
+    rows = model.mapInPandas(run, "size int, row long, log_prob double, log_rest double").groupBy("size", "row").agg(known("log_prob"), known("log_rest")).toPandas()
     tables = np.full((ORDER + 1, 2, 1 << _BITS), np.nan, np.float32)
     for k, name in enumerate(("log_prob", "log_rest")):
         tables[rows["size"], k, rows["row"]] = rows[name]

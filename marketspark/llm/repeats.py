@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.llm.tokens import mix, pieces
+from marketspark.sources.lake import cut_lineage
 
 LEAST_WORDS = 25
 #: A sentence ends after its mark or line, and where a capital follows without one, since
@@ -68,9 +69,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             found = [(i, *s) for i, t in zip(part["id"], part["text"], strict=True) for s in spans(sentences(t), least_words)]
             yield pd.DataFrame(found, columns=["id", "span", "first", "end"])
 
-    runs = source.where("id is not null").mapInPandas(cut, f"id {kind}, span long, first int, end int")
+    # Stored, the runs are found once, and a passage that very many documents share can be
+    # split over tasks when they are joined.
+    runs = cut_lineage(source.where("id is not null").mapInPandas(cut, f"id {kind}, span long, first int, end int"))
     place = F.struct("id", "first")
-    repeated = runs.groupBy("span").agg(F.min("id").alias("id"), F.min_by("first", place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    repeated = cut_lineage(runs.groupBy("span").agg(F.min("id").alias("id"), F.min_by("first", place).alias("first"), F.count("*").alias("n")).where("n > 1"))
     owners = repeated.select("span", F.col("id").alias("own_id"), F.col("first").alias("own_first"))
     later = runs.join(owners, "span").where((F.col("id") != F.col("own_id")) | (F.col("first") != F.col("own_first")))
     covered = later.groupBy("id").agg(F.collect_set(F.struct("first", "end")).alias("covered"))
