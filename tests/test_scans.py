@@ -28,7 +28,7 @@ def test_scan_matches_sql(spark, data_dir, which, job, sql, ordered):
 
 def test_unknown_column_is_an_error(spark, odd_dir):
     with pytest.raises(ValueError):
-        S.query_dataset(spark, odd_dir, columns=("ts_code", "no_such_column"))
+        S.read_dataset(spark, odd_dir, "daily", columns=("ts_code", "no_such_column"))
 
 
 def test_code_history_reads_one_bucket(spark, odd_dir, lake_root):
