@@ -88,22 +88,24 @@ def test_kneser_ney_probabilities_sum_to_one(spark):
     text = "abracadabra abrakadabra banana bandana"
     padded = "\0\0\0" + text + "\0"
     runs = [padded[i - 3 : i + 1] for i in range(3, len(padded))]
-    counts = spark.createDataFrame([(r, runs.count(r)) for r in set(runs)], "run string, n long")
-    model = kneser_ney(counts).collect()
-    prob = {r.run: math.exp(r.log_prob) for r in model if r.log_prob is not None}
-    rest = {r.run: math.exp(r.log_rest) for r in model if r.log_rest is not None}
-    letters = {r.run for r in model if r["size"] == 1 and r.run in prob}
-
-    def p(context: str, c: str) -> float:
-        if context + c in prob:
-            return prob[context + c]
-        return rest.get(context, 1.0) * p(context[1:], c)
-
-    unseen = 1 - sum(prob[c] for c in letters)
-    assert 0 < unseen < 0.2
-    for context in {r[:3] for r in runs}:
-        total = sum(p(context, c) for c in letters)
-        assert 0.9 < total <= 1 + 1e-9, context
+    letters = sorted(set(text)) + ["\0"]
+    contexts = {r[:3] for r in runs} | {"zab", "zzz"}
+    asked = {c + x for c in contexts for x in [*letters, "?"]}
+    counts = spark.createDataFrame([(r, runs.count(r)) for r in asked], "run string, n long")
+    prob = {r.run: math.exp(r.log_prob) for r in kneser_ney(counts).collect()}
+    assert prob.keys() == asked
+    for context in contexts:
+        assert sum(prob[context + x] for x in [*letters, "?"]) == pytest.approx(1), context
+    assert prob["abra"] > prob["abr?"] > 0 and prob["zzza"] > prob["zzz?"] > 0
+
+
+def test_perplexity_does_not_depend_on_blocks(spark):
+    rng = random.Random(4)
+    rows = [(i % 50 if i else None, prose(rng, "en", 20), "en") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    trusted = docs.where("doc_id < 20").select("doc_id")
+    found = [sorted((r.doc_id or -1, round(r.perplexity, 9), r.keep) for r in score_quality(docs, trusted, block_chars=n).collect()) for n in (100_000, 700)]
+    assert len(found[0]) == 60 and found[0] == found[1]
 
 
 def test_quality_separates_junk_and_defines_odd_rows(spark):
