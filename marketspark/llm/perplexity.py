@@ -22,7 +22,7 @@ from marketspark.sources.lake import cut_lineage
 ORDER = 4
 QUANTILE = 0.995
 #: Characters of text that a block holds on average; one task works on a block at a time.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 16_000_000
 _PAD = "\0" * (ORDER - 1)
 _FACTORS = mix(np.arange(1, ORDER + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -62,7 +62,7 @@ def _count_block(texts: pd.DataFrame, trusted: pd.DataFrame) -> pd.DataFrame:
     some = np.zeros(len(distinct), np.int64)
     some[code] = np.arange(len(code))
     n = np.bincount(code, np.concatenate(numbers), len(distinct)).astype(np.int64)
-    return pd.DataFrame({"block": texts["block"].iloc[0] if len(texts) else 0, "key": distinct, "run": [runs[i] for i in some], "n": n})
+    return pd.DataFrame({"block": texts["block"].iloc[0] if len(texts) else 0, "run": [runs[i] for i in some], "n": n})
 
 
 def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
@@ -104,8 +104,10 @@ def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
 
 def _score_block(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
     """Perplexity of each text of one block, whose runs are all in ``known``."""
-    known = known.sort_values("key")
-    keys, values = known["key"].to_numpy(np.int64), known["log_prob"].to_numpy(np.float64)
+    letters = np.frombuffer("".join(known["run"]).encode("utf-32-le"), np.uint32)
+    keys = _runs(letters, np.arange(ORDER - 1, len(letters), ORDER))
+    order = np.argsort(keys)
+    keys, values = keys[order], known["log_prob"].to_numpy(np.float64)[order]
     out = [pd.DataFrame({"id": texts["id"].iloc[:0], "lang": texts["lang"].iloc[:0], "perplexity": np.zeros(0)})]
     for part in pieces([texts]):
         _, codes, at, firsts = _laid_out(part["text"].tolist())
@@ -135,12 +137,12 @@ def score_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     dealt = source.select("*", block)
     texts = dealt.where(F.length("text") > 0).select("id", "text", "block").groupBy("block")
     learned = chosen.select("id", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).groupBy("block")
-    runs = cut_lineage(texts.cogroup(learned).applyInPandas(_count_block, "block long, key long, run string, n long"))
+    runs = cut_lineage(texts.cogroup(learned).applyInPandas(_count_block, "block long, run string, n long"))
     counts = cut_lineage(runs.groupBy("run").agg(F.sum("n").alias("n")))
     if counts.where("n > 0").isEmpty():
         nothing = F.lit(None).cast("double")
         return source.select(F.col("id").alias(id_col), "lang", nothing.alias("perplexity"), nothing.alias("threshold"), F.coalesce(F.length("text") > 0, F.lit(False)).alias("keep"))
-    known = runs.select("block", "key", "run").join(kneser_ney(counts), "run").select("block", "key", "log_prob")
+    known = runs.select("block", "run").join(kneser_ney(counts), "run").select("block", "run", F.col("log_prob").cast("float").alias("log_prob"))
     scored = dealt.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(_score_block, f"id {kind}, lang string, perplexity double")
     scored = cut_lineage(scored.withColumn("perplexity", F.nanvl("perplexity", F.lit(None).cast("double"))))
     judged = scored.join(chosen, "id", "left_semi").where("perplexity is not null")
