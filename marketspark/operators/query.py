@@ -53,7 +53,8 @@ def query_dataset(
 
 def raw_date_text_range(date_col: str, start: str | None, end: str | None) -> Column:
     """The same range on raw ``YYYYMMDD`` text (which orders like the date it names), for
-    pushing into the Parquet scan before parsing."""
+    pushing into the Parquet scan before parsing. Text with spaces around it passes too."""
     lo = start.replace("-", "") if start else "00000000"
     hi = end.replace("-", "") if end else "99999999"
-    return F.col(date_col).between(lo, hi)
+    # "!" is the first character after the space.
+    return ((F.col(date_col) >= lo) & (F.col(date_col) < hi + "!")) | F.col(date_col).startswith(" ")

@@ -18,8 +18,9 @@ from marketspark.operators import query as q
 from marketspark.operators.adjust import adjusted_prices
 from marketspark.plans.adjusted import ADJUSTED_VIEW, clean_bars_and_factors
 from marketspark.session import resolve_lake
-from marketspark.sources.lake import Lake, code_bucket
-from marketspark.sources.vendor import read_vendor
+from marketspark.sources.files import file_sizes
+from marketspark.sources.lake import Lake, code_bucket, union_all
+from marketspark.sources.vendor import read_vendor, table_path
 
 VENDOR_TABLES = (
     "daily", "adj_factor", "income", "stock_basic", "us_basic", "us_daily", "trade_cal", "us_tradecal", "ingestion_state",
@@ -131,8 +132,8 @@ def scan_trade_dates(
 
 def scan_report_periods(spark: SparkSession, source_root: str, start: str = "2022-01-01", end: str = "2023-12-31") -> DataFrame:
     """Every income row (versions and repeats kept) whose report period lies in
-    ``[start, end]``; dates typed, NaN as NULL."""
-    income = read_vendor(spark, source_root, "income")
+    ``[start, end]``; dates typed, NaN as NULL. The range reaches the Parquet scan as text."""
+    income = read_vendor(spark, source_root, "income").where(q.raw_date_text_range("end_date", start, end))
     typed = income.select(
         "ts_code",
         *[parse_optional_yyyymmdd(c).alias(c) for c in ("ann_date", "f_ann_date", "end_date")],
@@ -259,6 +260,7 @@ def earliest_listing(spark: SparkSession, source_root: str, default: str = "2004
 
 
 # --------------------------------------------------------------------------- storage
+#: The date column whose range, or the code column whose distinct values, are reported.
 _FOOTPRINT_KEYS = {
     "daily": ("trade_date", None),
     "adj_factor": ("trade_date", None),
@@ -272,40 +274,18 @@ _FOOTPRINT_KEYS = {
 }
 
 
-def dataset_footprint(df: DataFrame, dataset: str, date_col: str | None, code_col: str | None) -> DataFrame:
-    """File count, bytes, key range and code count of one stored dataset, from the hidden
-    file metadata of every row: reduced per file first, then per dataset."""
-    key = F.col(date_col).cast("string") if date_col else F.lit(None).cast("string")
-    per_file = df.groupBy(F.col("_metadata.file_path").alias("path")).agg(
-        F.first(F.col("_metadata.file_size")).alias("bytes"),
-        F.min(key).alias("min_key"),
-        F.max(key).alias("max_key"),
-    )
-    totals = per_file.agg(
-        F.count(F.lit(1)).alias("n_files"),
-        F.sum("bytes").cast("long").alias("bytes"),
-        F.min("min_key").alias("min_key"),
-        F.max("max_key").alias("max_key"),
-    )
-    totals = totals.withColumn("dataset", F.lit(dataset))
-    if code_col:
-        codes = df.agg(F.count_distinct(F.col(code_col)).alias("n_codes")).withColumn("dataset", F.lit(dataset))
-        out = totals.join(codes, "dataset")
-    else:
-        out = totals.withColumn("n_codes", F.lit(None).cast("long"))
-    return out.select("dataset", "n_files", "bytes", "min_key", "max_key", "n_codes")
-
-
 def lake_footprint(spark: SparkSession, source_root: str) -> DataFrame:
-    """Per stored dataset: files, bytes, and date range or number of codes."""
-    parts = [
-        dataset_footprint(read_vendor(spark, source_root, name), name, date_col, code_col)
-        for name, (date_col, code_col) in _FOOTPRINT_KEYS.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Per stored dataset: files (those without rows too), bytes, and date range or number of
+    codes. Files and bytes come from the listing; of the rows only the key column is read."""
+    parts = []
+    for name, (date_col, code_col) in _FOOTPRINT_KEYS.items():
+        tag = F.lit(name).alias("dataset")
+        stored = file_sizes(spark, table_path(source_root, name)).groupBy(tag).agg(F.count("*").alias("n_files"), F.sum("size").alias("bytes"))
+        key = F.col(date_col).cast("string") if date_col else F.lit(None).cast("string")
+        codes = F.count_distinct(F.col(code_col)) if code_col else F.lit(None).cast("long")
+        rows = read_vendor(spark, source_root, name).agg(F.min(key).alias("min_key"), F.max(key).alias("max_key"), codes.alias("n_codes"))
+        parts.append(stored.join(rows.select(tag, "*"), "dataset").select("dataset", "n_files", "bytes", "min_key", "max_key", "n_codes"))
+    return union_all(parts)
 
 
 def normalize_dates(

@@ -3,6 +3,7 @@ copies compared file by file, and vendor sources read page by page."""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -23,6 +24,9 @@ from pyspark.sql.types import (
 
 from marketspark.sources.lake import _hadoop_fs
 
+#: Bytes of a file that a task holds while hashing it.
+CHUNK_BYTES = 8 << 20
+
 _INTEGRAL = (ByteType, ShortType, IntegerType, LongType)
 _NUMERIC = (*_INTEGRAL, FloatType, DoubleType)
 
@@ -144,13 +148,34 @@ def _escape(s: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in s)
 
 
+def file_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """``(path, size)`` of every data file under ``root``, from file-system metadata alone."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    return files.select("path", F.col("length").alias("size"))
+
+
 def file_inventory(spark: SparkSession, root: str, by: str = "size") -> DataFrame:
     """``(path, size, digest)`` of every data file under ``root``, paths relative to it.
-    ``by="hash"`` reads contents and adds a SHA-256 digest; ``by="size"`` reads metadata
-    only (the content column is pruned from the scan)."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    digest = F.sha2(F.col("content"), 256) if by == "hash" else F.lit(None).cast("string")
-    return files.select(_relative("path", root).alias("path"), F.col("length").alias("size"), digest.alias("digest"))
+    ``by="hash"`` adds a SHA-256 digest, for which tasks read the files in chunks, so that a
+    file may have any size; ``by="size"`` reads metadata only."""
+    files = file_sizes(spark, root)
+    relative = _relative("path", root).alias("path")
+    if by != "hash":
+        return files.select(relative, "size", F.lit(None).cast("string").alias("digest"))
+
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for path in batch["path"]:
+                fs, inner = _arrow_location(path)
+                total = hashlib.sha256()
+                with fs.open_input_stream(inner) as stream:
+                    while chunk := stream.read(CHUNK_BYTES):
+                        total.update(chunk)
+                found.append(total.hexdigest())
+            yield batch.assign(digest=found)
+
+    return files.mapInPandas(digest, "path string, size long, digest string").select(relative, "size", "digest")
 
 
 def diff_file_sets(left: DataFrame, right: DataFrame, by: str = "size") -> DataFrame:

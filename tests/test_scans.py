@@ -60,3 +60,26 @@ def test_footprint_counts_files_and_codes(spark, odd_dir):
 def test_quality_gate_fails_on_errors(spark, odd_dir):
     with pytest.raises(S.QualityError):
         S.validate_lake(spark, odd_dir, fail_on_error=True)
+
+
+def test_footprint_counts_files_without_rows(spark, odd_dir, tmp_path):
+    for table in S._FOOTPRINT_KEYS:
+        rows = spark.read.parquet(f"{odd_dir}/{table}.parquet")
+        rows.coalesce(1).write.parquet(f"{tmp_path}/{table}.parquet")
+        rows.limit(0).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{table}.parquet")
+    assert {r["n_files"] for r in S.lake_footprint(spark, str(tmp_path)).collect()} == {2}
+
+
+def test_listing_dates(spark, odd_dir):
+    valid = [r[0] for r in spark.read.parquet(f"{odd_dir}/us_basic.parquet").select("list_date").collect() if r[0] and r[0].strip()]
+    assert S.earliest_listing(spark, odd_dir).first()[0] == dt.datetime.strptime(min(valid).strip(), "%Y%m%d").date()
+    listed = [r for r in spark.read.parquet(f"{odd_dir}/stock_basic.parquet").collect() if (r.list_date or "").startswith("2020")]
+    assert sorted(r.ts_code for r in S.scan_year_windows(spark, odd_dir, 2020).collect()) == sorted(r.ts_code for r in listed)
+
+
+def test_period_range_reaches_the_scan_and_keeps_padded_dates(spark, odd_dir, tmp_path):
+    plan = S.scan_report_periods(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(end_date,20220101)" in plan
+    raw = spark.read.parquet(f"{odd_dir}/income.parquet")
+    raw.withColumn("end_date", F.concat(F.lit(" "), "end_date", F.lit(" "))).write.parquet(f"{tmp_path}/income.parquet")
+    assert S.scan_report_periods(spark, str(tmp_path)).count() == S.scan_report_periods(spark, odd_dir).count() > 0

@@ -1,8 +1,11 @@
 """Security-master jobs against DuckDB over the same tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from marketspark.operators.securities import sorted_page
 from marketspark.plans import securities as S
+from marketspark.sources.lake import Lake
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -47,3 +50,20 @@ def test_export_json_drops_missing(spark, odd_dir, lake_root):
     distinct = spark.read.parquet(f"{odd_dir}/us_daily.parquet").distinct().count()
     assert len(rows) == distinct
     assert all('null' not in r["record"] and 'NaN' not in r["record"] for r in rows)
+
+
+def test_pages_at_any_depth_make_up_the_sorted_rows(spark):
+    rows = spark.range(1000).select((F.col("id") * 7919 % 1000).alias("n")).repartition(7)
+    pages = [sorted_page(rows, [F.col("n").desc()], at, 300, ["n"]).collect() for at in range(0, 1500, 300)]
+    assert [r.n for page in pages for r in page] == list(range(999, -1, -1))
+    assert [r.position for page in pages for r in page] == list(range(1, 1001))
+    assert [page[0].has_more for page in pages if page] == [True, True, True, False]
+
+
+def test_snapshots_survive_empty_input_and_must_exist(spark, lake_root):
+    lake = Lake(spark, lake_root)
+    with pytest.raises(FileNotFoundError):
+        lake.read_snapshot("codes")
+    assert lake.write_snapshot(spark.range(3), "codes")
+    assert not lake.write_snapshot(spark.range(0), "codes")
+    assert lake.read_snapshot("codes").count() == 3
