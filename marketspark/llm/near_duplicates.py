@@ -4,7 +4,8 @@ A text is its runs of five words, each labelled with how often it has occurred b
 every sketch, three labelled runs with the lowest hashes are drawn and hashed in the order
 in which they stand in the text: two texts share a sketch if they share those runs in the
 same order, which follows their edit similarity. Documents that share a sketch are compared
-by banded alignment of their words, and links join into classes.
+by banded alignment of their words until each two of them are unlike or connected, and links
+join into classes.
 """
 
 from __future__ import annotations
@@ -18,14 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.llm.tokens import Words, mix, pieces, shingles, words
-from marketspark.sources.lake import cut_lineage, union_all
+from marketspark.sources.lake import cut_lineage
 
 SIMILARITY = 0.8
 RUN_WORDS = 5
 SKETCHES = 12
 DRAWN = 3
-#: Documents compared with one centre by one task; a larger group is split over tasks.
+#: Documents of a group compared by one task; a larger group is split over tasks.
 GROUP = 256
+#: Word counts kept per text to rule out pairs before their words are compared.
+BINS = 128
 
 
 def _labelled(runs: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -141,6 +144,58 @@ def _compare(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return rows.repartition("centre", "part").sortWithinPartitions("centre", "part", "member").mapInPandas(run, "id long, centre long, similarity double")
 
 
+def links_across(texts: list[np.ndarray], root: np.ndarray, part: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Positions of alike texts whose ``root`` differs, until no more such pair is left.
+
+    A link gives both sides one root, so texts that are connected are not compared again.
+    If ``part`` has two values, only texts of different parts are compared."""
+    root, length = root.copy(), np.array([len(t) for t in texts])
+    counts = np.array([np.bincount(t % BINS, minlength=BINS) for t in texts], np.int32)
+    across, found = part.min() != part.max(), []
+    for i in range(len(texts) - 1):
+        other = i + 1 + np.flatnonzero((root[i + 1 :] != root[i]) & ((part[i + 1 :] != part[i]) | (not across)))
+        # Words counted together can only make two texts look more alike than they are.
+        longest = np.maximum(length[other], length[i])
+        edits = longest - np.minimum(counts[other], counts[i]).sum(axis=1)
+        for j in other[edits <= (1 - least) * longest + 1e-9].tolist():
+            if root[j] != root[i] and word_similarity(texts[i], texts[j], least):
+                found.append((i, j))
+                root[root == root[j]] = root[i]
+    return found
+
+
+def _link_members(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links ``(a, b)`` that connect all alike members of each group, for rows ``(k, key, id,
+    root)``; those with one root are connected already.
+
+    A large group is cut into parts, and a task compares two parts with each other."""
+    sizes = members.groupBy("k", "key").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("parts"))
+    dealt = members.join(sizes, ["k", "key"]).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    place = ["k", "key", "low", "high"]
+    rows = dealt.select("k", "key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "id", "root", "part").join(texts, "id")
+
+    def links(group: list) -> list[tuple[int, int]]:
+        root, part = (np.array([getattr(r, c) for r in group]) for c in ("root", "part"))
+        found = links_across([np.frombuffer(r.words, np.uint32) for r in group], root, part, least)
+        return [(group[i].id, group[j].id) for i, j in found]
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        at, group = None, []
+        for frame in frames:
+            found = []
+            for row in frame.itertuples(index=False):
+                if (row.k, row.key, row.low, row.high) != at:
+                    found += links(group) if len(group) > 1 else []
+                    at, group = (row.k, row.key, row.low, row.high), []
+                group.append(row)
+            yield pd.DataFrame(found, columns=["a", "b"])
+        if len(group) > 1:
+            yield pd.DataFrame(links(group), columns=["a", "b"])
+
+    return rows.repartition(*place).sortWithinPartitions(*place).mapInPandas(run, "a long, b long")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``(id, root)`` for every id in ``links`` (``a``, ``b``): the smallest id it is connected to.
 
@@ -176,9 +231,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     miss one pair in some thousands; pairs with many scattered edits are missed more often.
 
     Equal texts are one text from the start. Texts that share a sketch are all compared with
-    one of them, their centre; those that differ from it are sought again among themselves by
-    their next sketch too, until every group is used up, so no pairs within a group are
-    listed and no group is cut short. Texts without words are alike only if they are equal.
+    one of them, their centre. Those that differ from it are compared with each other too,
+    unless they are connected already.
+    Texts without words are alike only if they are equal.
     Null texts and null ids are in no class: their ``class_id`` is their own id."""
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
@@ -204,22 +259,14 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
             yield pd.DataFrame({"id": part["id"], "words": [short[a:b].tobytes() for a, b in zip(found.bounds, found.bounds[1:], strict=False)]})
 
     texts = cut_lineage(source.join(wanted, "id", "left_semi").dropDuplicates(["id"]).mapInPandas(spell, "id long, words binary"))
-    alike, compared = [], None
-    for turn in range(1, SKETCHES + 1):
-        centred = groups.join(groups.groupBy("k", "key").agg(F.min("id").alias("centre")), ["k", "key"]).where("id != centre")
-        pairs = centred.select("id", "centre").distinct()
-        if compared is not None:
-            pairs = pairs.join(compared, ["id", "centre"], "left_anti")
-        results = cut_lineage(_compare(pairs, texts, least))
-        alike.append(results.where("similarity > 0").select(F.col("centre").alias("a"), F.col("id").alias("b")))
-        apart = results.where("similarity = 0").select("id", "centre")
-        compared = apart if compared is None else compared.unionByName(apart)
-        left = centred.join(compared.distinct(), ["id", "centre"], "left_semi").join(firsts.withColumnRenamed("first", "id"), "id")
-        further = F.element_at("sketch", (F.pmod(F.col("k") + turn, F.lit(SKETCHES)) + 1).cast("int"))
-        groups = _shared(left.select("id", "k", F.xxhash64("key", further).alias("key")))
-        if groups.isEmpty():
-            break
-    links = cut_lineage(union_all(alike).distinct())
+    centred = cut_lineage(groups.join(groups.groupBy("k", "key").agg(F.min("id").alias("centre")), ["k", "key"]).where("id != centre"))
+    results = cut_lineage(_compare(centred.select("id", "centre").distinct(), texts, least))
+    alike = results.where("similarity > 0").select(F.col("centre").alias("a"), F.col("id").alias("b"))
+    apart = centred.join(results.where("similarity = 0").select("id", "centre"), ["id", "centre"], "left_semi")
+    members = apart.join(connected(alike), "id", "left").select("k", "key", "id", F.coalesce("root", "id").alias("root"))
+    mixed = members.groupBy("k", "key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("k", "key")
+    further = _link_members(cut_lineage(members.join(mixed, ["k", "key"], "left_semi")), texts, least)
+    links = cut_lineage(alike.unionByName(further.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).distinct())
     roots = connected(links)
     number = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
     classes = firsts.select("digest", "first").join(roots.withColumnRenamed("id", "first"), "first", "left").join(number.withColumnRenamed("id", "first"), "first", "left")

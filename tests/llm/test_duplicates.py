@@ -77,6 +77,19 @@ def test_one_large_group_is_one_class(spark):
     assert near_duplicate_classes(docs).select("class_id").distinct().count() == 1
 
 
+def test_copies_meet_in_groups_headed_by_another_text(spark):
+    rng = random.Random(11)
+    shared, texts = prose(rng, 74), []
+    for _ in range(300):
+        text = prose(rng, 13) + shared + prose(rng, 13)
+        copy = text[:]
+        copy[rng.randrange(10, 40)], copy[rng.randrange(60, 90)] = "changed", "too"
+        texts += [text, copy]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
+    assert found == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_connected_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (7, 7)], "a long, b long")
     found = {r.id: r.root for r in connected(links).collect()}
