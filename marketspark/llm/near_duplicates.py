@@ -231,8 +231,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     miss one pair in some thousands; pairs with many scattered edits are missed more often.
 
     Equal texts are one text from the start. Texts that share a sketch are all compared with
-    one of them, their centre. Those that differ from it are compared with each other too,
-    unless they are connected already.
+    one of them, their centre. Where that leaves some of them unconnected, they are compared
+    with each other too, so any two alike texts that share a sketch end in one class.
     Texts without words are alike only if they are equal.
     Null texts and null ids are in no class: their ``class_id`` is their own id."""
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -262,8 +262,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     centred = cut_lineage(groups.join(groups.groupBy("k", "key").agg(F.min("id").alias("centre")), ["k", "key"]).where("id != centre"))
     results = cut_lineage(_compare(centred.select("id", "centre").distinct(), texts, least))
     alike = results.where("similarity > 0").select(F.col("centre").alias("a"), F.col("id").alias("b"))
-    apart = centred.join(results.where("similarity = 0").select("id", "centre"), ["id", "centre"], "left_semi")
-    members = apart.join(connected(alike), "id", "left").select("k", "key", "id", F.coalesce("root", "id").alias("root"))
+    members = centred.join(connected(alike), "id", "left").select("k", "key", "id", F.coalesce("root", "id").alias("root"))
     mixed = members.groupBy("k", "key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("k", "key")
     further = _link_members(cut_lineage(members.join(mixed, ["k", "key"], "left_semi")), texts, least)
     links = cut_lineage(alike.unionByName(further.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).distinct())

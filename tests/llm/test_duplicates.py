@@ -90,6 +90,14 @@ def test_copies_meet_in_groups_headed_by_another_text(spark):
     assert found == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_chains_stay_linked(spark):
+    rng = random.Random(12)
+    longest = [prose(rng, 145) for _ in range(400)]
+    docs = spark.createDataFrame([(3 * i + k, " ".join(t[:n])) for i, t in enumerate(longest) for k, n in enumerate((100, 120, 145))], "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
+    assert found == {i: i - i % 3 for i in range(3 * len(longest))}
+
+
 def test_connected_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (7, 7)], "a long, b long")
     found = {r.id: r.root for r in connected(links).collect()}
