@@ -5,12 +5,11 @@ three of them, at its start, middle and end. Each window has a 64-bit SimHash of
 on all but one bit in at least one of four blocks, so tables of the items' blocks, with
 every single bit flipped, name all pairs within the radius. For those the documents' words
 around the window are compared with the item exactly: by the generalised Jaccard similarity
-of their runs of five words.
+of their runs of five words, for the passage among them where it is highest.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -89,10 +88,30 @@ class Blocks:
         return np.concatenate(windows), np.concatenate(prints)
 
 
-def similarity(a: Counter, b: Counter) -> float:
-    """Generalised Jaccard similarity of two multisets; 0 if both are empty."""
-    shared = sum((a & b).values())
-    return shared / max(1, a.total() + b.total() - shared)
+def best_passage(runs: np.ndarray, item: np.ndarray) -> tuple[float, int]:
+    """Highest generalised Jaccard similarity of consecutive ``runs`` with those of ``item``,
+    and the first run of that passage.
+
+    The best passage starts and ends with a run of the item: any other run at an end only
+    adds to the union."""
+    known, wanted = np.unique(item, return_counts=True)
+    slot = np.minimum(np.searchsorted(known, runs), len(known) - 1)
+    place = np.flatnonzero(known[slot] == runs)
+    slot = slot[place]
+    order = np.argsort(slot, kind="stable")
+    rank = np.empty(len(slot), np.int64)
+    rank[order] = np.arange(len(slot)) - np.searchsorted(slot[order], slot[order])
+    best, first = 0.0, 0
+    for i in range(len(place)):
+        if (len(place) - i) / len(item) <= best:
+            break
+        # A run counts as often as the item has it, from this start on.
+        shared = np.cumsum(rank[i:] < wanted[slot[i:]])
+        found = shared / (place[i:] - place[i] + 1 + len(item) - shared)
+        if found.max() > best:
+            best, first = float(found.max()), int(place[i])
+        wanted[slot[i]] += 1
+    return best, first
 
 
 class ItemIndex:
@@ -101,7 +120,7 @@ class ItemIndex:
     def __init__(self, ids: list[int], texts: list[str]):
         found = words(texts)
         self.ids, self.hashes = ids, [found.hashes[a:b] for a, b in zip(found.bounds, found.bounds[1:], strict=False)]
-        self.runs = [self.run_counts(h) for h in self.hashes]
+        self.runs = [self.run_hashes(h, RUN_WORDS) for h in self.hashes]
         by_size: dict[int, list[tuple[int, int, np.uint64]]] = {}
         for i, h in enumerate(self.hashes):
             if len(h):
@@ -111,8 +130,8 @@ class ItemIndex:
         self.sizes = {size: Blocks(marks) for size, marks in by_size.items()}
 
     @staticmethod
-    def run_counts(hashes: np.ndarray) -> Counter:
-        return Counter(shingles(Words(hashes, np.array([0, len(hashes)])), RUN_WORDS).hashes.tolist())
+    def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+        return shingles(Words(hashes, np.array([0, len(hashes)])), size).hashes
 
     def matches(self, document: Words, least: float) -> dict[tuple[int, int], tuple[float, int]]:
         """``(text, item)`` to the best similarity and the first word of that passage."""
@@ -123,9 +142,13 @@ class ItemIndex:
             text = np.searchsorted(document.bounds, w, "right") - 1
             for t, i, start in set(zip(text.tolist(), blocks.item[p].tolist(), (w - blocks.offset[p]).tolist(), strict=True)) - tried:
                 tried.add((t, i, start))
-                lo, hi = max(start, document.bounds[t]), min(start + len(self.hashes[i]), document.bounds[t + 1])
-                if hi > lo and (s := similarity(self.run_counts(document.hashes[lo:hi]), self.runs[i])) >= least:
-                    best[t, i] = max(best.get((t, i), (0.0, 0)), (s, -int(lo - document.bounds[t])))
+                # A passage this alike has at most so many words more or less than the item.
+                number = len(self.hashes[i])
+                spare = int(len(self.runs[i]) * (1 / least - 1))
+                lo, hi = max(start - spare, document.bounds[t]), min(start + number + spare, document.bounds[t + 1])
+                s, first = best_passage(self.run_hashes(document.hashes[lo:hi], min(RUN_WORDS, number)), self.runs[i])
+                if s >= least:
+                    best[t, i] = max(best.get((t, i), (0.0, 0)), (s, -int(lo + first - document.bounds[t])))
         return {k: (s, -first) for k, (s, first) in best.items()}
 
 

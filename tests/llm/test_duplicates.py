@@ -174,3 +174,14 @@ def test_leaks_at_any_place(spark):
     found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string, similarity string"), spark.createDataFrame([*items, (None, "a b"), (77, None)], "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == truth
     assert find_leaks(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
+def test_leaks_with_a_word_more_or_less(spark):
+    rng = random.Random(13)
+    items = [(i, prose(rng, 47)) for i in range(60)]
+    docs = []
+    for i, item in items:
+        passage = item[:23] + (item[24:] if i % 2 else ["added", *item[23:]])
+        docs.append((i, " ".join(prose(rng, 50) + passage + prose(rng, 50))))
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(i, " ".join(t)) for i, t in items], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.first_word) for r in found.collect()} == {(i, i, 50) for i in range(60)}
