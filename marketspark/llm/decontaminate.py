@@ -1,7 +1,7 @@
 """Find benchmark items inside documents.
 
 Every run of words in a document that is about as long as an item is a window; an item has
-three of them, at its start, middle and end. Each window has a 64-bit SimHash of its words. Windows at most ``RADIUS`` bits apart agree
+windows of two sizes, each at its start, middle and end. Each window has a 64-bit SimHash of its words. Windows at most ``RADIUS`` bits apart agree
 on all but one bit in at least one of four blocks, so tables of the items' blocks, with
 every single bit flipped, name all pairs within the radius. For those the documents' words
 around the window are compared with the item exactly: by the generalised Jaccard similarity
@@ -124,9 +124,11 @@ class ItemIndex:
         by_size: dict[int, list[tuple[int, int, np.uint64]]] = {}
         for i, h in enumerate(self.hashes):
             if len(h):
-                size = max(s for s in _SIZES if s <= len(h))
-                marks = simhashes(running_bits(h), size)
-                by_size.setdefault(size, []).extend((i, at, marks[at]) for at in {0, (len(h) - size) // 2, len(h) - size})
+                # If the largest windows hardly differ, an edit falls into all; smaller ones avoid it.
+                fitting = [s for s in _SIZES if s <= len(h)]
+                for size in {fitting[-1], *(s for s in fitting[-2:] if s >= RUN_WORDS)}:
+                    marks = simhashes(running_bits(h), size)
+                    by_size.setdefault(size, []).extend((i, at, marks[at]) for at in {0, (len(h) - size) // 2, len(h) - size})
         self.sizes = {size: Blocks(marks) for size, marks in by_size.items()}
 
     @staticmethod
@@ -156,7 +158,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     """``(id, item, similarity, first_word)``: each document with each item that it holds a
     passage of, at the place where they are most alike.
 
-    Items longer than 86 words are sought by windows of 86. Null, empty and wordless texts
+    Items longer than 86 words are sought by windows of 86 and 58. Null, empty and wordless texts
     match nothing. A repeated row is reported as often as it occurs; items with equal
     texts are each reported. The items are a query set: they are read to the driver in
     blocks of bounded size, and each block takes one pass over the documents."""

@@ -185,3 +185,11 @@ def test_leaks_with_a_word_more_or_less(spark):
         docs.append((i, " ".join(prose(rng, 50) + passage + prose(rng, 50))))
     found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(i, " ".join(t)) for i, t in items], "item_id long, text string"))
     assert {(r.doc_id, r.item_id, r.first_word) for r in found.collect()} == {(i, i, 50) for i in range(60)}
+
+
+def test_leaks_with_another_last_word(spark):
+    rng = random.Random(14)
+    items = [(i, prose(rng, 17)) for i in range(200)]
+    docs = [(i, " ".join(prose(rng, 30) + item[:-1] + ["changed"] + prose(rng, 30))) for i, item in items]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(i, " ".join(t)) for i, t in items], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(200)}
