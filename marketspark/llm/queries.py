@@ -1,7 +1,7 @@
 """The corpus operators applied to a folder of tables, with the settings used in production.
 
-Each function takes a session and the folder that holds ``documents``, ``labels``, ``pages``
-and ``benchmark`` as Parquet, works on whole tables and returns its whole result.
+Each function takes a session and the folder that holds ``documents``, ``labels``, ``pages``,
+``embeddings`` and ``benchmark`` as Parquet, works on whole tables and returns its whole result.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.llm.decontaminate import find_leaks
+from marketspark.llm.exact_copies import exact_copies
+from marketspark.llm.filter_audit import audit_filters, failing_keys
 from marketspark.llm.fingerprints import edit_likeness
 from marketspark.llm.language import identify_language, train_language
 from marketspark.llm.mixing import mix_sources
@@ -18,6 +20,7 @@ from marketspark.llm.perplexity import score_quality
 from marketspark.llm.repeats import remove_repeats
 from marketspark.llm.sharding import shard_documents
 from marketspark.llm.toxicity import score_toxicity, train_toxicity
+from marketspark.llm.vector_codes import encode_vectors
 from marketspark.llm.warc import archive_pages, read_archives
 
 #: Texts that score at least this much count as toxic.
@@ -88,3 +91,18 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document."""
     return shard_documents(_table(spark, folder, "documents"))
+
+
+def filter_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order in which they can run."""
+    return audit_filters(*failing_keys(_table(spark, folder, "documents"), _table(spark, folder, "labels")))
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, which document with the same text stays."""
+    return exact_copies(_table(spark, folder, "documents"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every embedding, and how far it lies from what the code stands for."""
+    return encode_vectors(_table(spark, folder, "embeddings"))
