@@ -104,18 +104,26 @@ def nearest(parts: Tree, entries: Tree) -> tuple[np.ndarray, np.ndarray, np.ndar
         order = np.lexsort((e, p))
         p, e = p[order], e[order]
     if len(p):
-        start, end = parts.bounds[i][p], parts.bounds[i][p + 1]
-        at, candidate = _ranges(start, end), np.repeat(entries.order[e], end - start)
-        order = np.lexsort((candidate, at))
-        at, candidate = at[order], candidate[order]
-        apart = parts.points[at] - book[candidate]
-        distance = (apart * apart).sum(axis=1)
-        firsts = np.flatnonzero(np.diff(at, prepend=-1))
-        least = np.repeat(np.minimum.reduceat(distance, firsts), np.diff(np.append(firsts, len(at))))
-        chosen = np.minimum.reduceat(np.where(distance == least, candidate, len(book)), firsts)
-        code[at[firsts]] = chosen
-        np.add.at(sums, chosen, parts.points[at[firsts]])
-        np.add.at(numbers, chosen, 1)
+        candidate = entries.order[e]
+        order = np.lexsort((candidate, p))
+        p, candidate = p[order], candidate[order]
+        firsts = np.flatnonzero(np.diff(p, prepend=-1))
+        number = np.diff(np.append(firsts, len(p)))
+        start, end = parts.bounds[i][p[firsts]], parts.bounds[i][p[firsts] + 1]
+        best = np.full(len(code), np.iinfo(np.int64).max)
+        for rank in range(number.max()):
+            # Candidates come by index, so a later one must be nearer to win.
+            left = np.flatnonzero(number > rank)
+            at = _ranges(start[left], end[left])
+            entry = np.repeat(candidate[firsts[left] + rank], (end - start)[left])
+            apart = parts.points[at] - book[entry]
+            distance = np.einsum("ij,ij->i", apart, apart)
+            closer = distance < best[at]
+            at = at[closer]
+            best[at], code[at] = distance[closer], entry[closer]
+        at = _ranges(start, end)
+        np.add.at(sums, code[at], parts.points[at])
+        np.add.at(numbers, code[at], 1)
     return code, sums, numbers
 
 
