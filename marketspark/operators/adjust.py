@@ -60,8 +60,12 @@ def adjusted_prices(bars: DataFrame, factors: DataFrame, anchor: str = "max") ->
     whose skewed partitions (a very active security) are split.
     """
     joined = attach_factors(bars, factors)
-    anchors = factor_anchors(joined, anchor)
-    out = joined.join(anchors, "ts_code", "left")
+    return anchored_prices(joined, factor_anchors(joined, anchor))
+
+
+def anchored_prices(bars_with_factor: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Adjusted prices of bars that have their factor, from one anchor per code."""
+    out = bars_with_factor.join(anchors, "ts_code", "left")
     qfq = [
         F.try_divide(F.col(p) * F.col("adj_factor"), F.col("latest_adj_factor")).alias(f"qfq_{p}")
         for p in BAR_PRICE_COLUMNS

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.operators.adjust import ADJUSTED_COLUMNS, adjusted_prices, reconcile_closes
+from marketspark.operators.adjust import ADJUSTED_COLUMNS, adjusted_prices, anchored_prices, attach_factors, factor_anchors, reconcile_closes
 from marketspark.operators.bars import clean_adj_factor, clean_daily
 from marketspark.session import resolve_lake
-from marketspark.sources.lake import Lake
+from marketspark.sources.lake import Lake, cut_lineage, month_keys
 from marketspark.sources.vendor import read_vendor
 
 ADJUSTED_VIEW = "v_daily_adj"
@@ -113,6 +113,39 @@ def build_adjusted_daily(spark: SparkSession, source_root: str, lake_root: str |
     return out
 
 
+def refresh_adjusted(lake: Lake, days: DataFrame) -> DataFrame:
+    """Bring the stored ``adjusted_daily`` up to date after the lake's bars or factors of some
+    ``days`` (``trade_date``) changed; returns the rows that were written.
+
+    Those are the bars of these days, and all other bars of codes whose largest factor is no
+    longer the stored one. The latter are recomputed from the stored table, so bars and
+    factors are read for the changed days only. Months without such a row stay untouched. The
+    result equals a full build, also when a stopped run is repeated."""
+    lake.finish_pending("adjusted_daily")
+    # Days of the calendar, which any task can hold.
+    days = cut_lineage(days.select("trade_date").distinct())
+    changed, months = F.broadcast(days), days.select(*month_keys("trade_date")).distinct()
+    stored = lake.read_table("adjusted_daily").select(*ADJUSTED_COLUMNS)
+
+    def on_changed_days(dataset: str) -> DataFrame:
+        return lake.read_touched(dataset, months).drop("year", "month").join(changed, "trade_date", "left_semi")
+
+    factors = on_changed_days("adj_factor").groupBy("ts_code", "trade_date").agg(F.max("adj_factor").alias("adj_factor"))
+    fresh = cut_lineage(attach_factors(on_changed_days("daily"), factors))
+    others = stored.join(changed, "trade_date", "left_anti")
+    anchors = factor_anchors(others.select("ts_code", "adj_factor").unionByName(fresh.select("ts_code", "adj_factor")))
+    before = stored.groupBy("ts_code").agg(F.max("latest_adj_factor").alias("before"))
+    anchors = cut_lineage(anchors.join(before, "ts_code", "left").withColumn("moved", ~F.col("latest_adj_factor").eqNullSafe(F.col("before"))))
+    moved, latest = anchors.where("moved").select("ts_code"), anchors.select("ts_code", "latest_adj_factor")
+    again = others.join(moved, "ts_code", "left_semi").drop("latest_adj_factor")
+    written = cut_lineage(anchored_prices(fresh, latest).unionByName(anchored_prices(again, latest)))
+    touched = written.select(*month_keys("trade_date")).unionByName(months)
+    kept = lake.read_touched("adjusted_daily", touched).join(changed, "trade_date", "left_anti").join(moved, "ts_code", "left_anti")
+    rows = kept.select(*ADJUSTED_COLUMNS).unionByName(written)
+    lake.replace_partitions(rows.select("*", *month_keys("trade_date")), "adjusted_daily", ("year", "month"))
+    return written
+
+
 def adjusted_prices_in_range(
     spark: SparkSession,
     source_root: str,

@@ -159,15 +159,6 @@ def scan_code_history(spark: SparkSession, source_root: str, code: str = "900100
     return read_code_history(lake, "adj_factor_by_code", code)
 
 
-def scan_year_windows(spark: SparkSession, source_root: str, year: int | None = 2020) -> DataFrame:
-    """Listing events (code, name, listing date) of one year, or of all years when
-    ``year`` is None, from the security master."""
-    master = read_vendor(spark, source_root, "stock_basic")
-    events = master.select("ts_code", "name", "list_status", parse_optional_yyyymmdd("list_date").alias("list_date"))
-    events = events.where(F.col("list_date").isNotNull()).withColumn("year", F.year("list_date"))
-    return events.where(F.col("year") == year) if year is not None else events
-
-
 #: The time column of each vendor table that has one.
 TIME_COLUMNS = {
     "daily": "trade_date", "adj_factor": "trade_date", "us_daily": "trade_date", "moneyflow": "trade_date",

@@ -14,6 +14,7 @@ from marketspark.operators import loadlog
 from marketspark.operators.adjust import adjusted_prices
 from marketspark.operators.bars import clean_daily, split_on_date
 from marketspark.operators.query import raw_date_text_range
+from marketspark.plans.adjusted import refresh_adjusted
 from marketspark.plans.calendars import load_calendar
 from marketspark.plans.indices import resume_indices
 from marketspark.plans.landing import replace_days
@@ -60,12 +61,37 @@ def vendor_rows(spark: SparkSession, source_root: str, dataset: str, start: str,
     return nan_to_null_all(split_on_date(raw if dataset == "suspend_d" else raw.distinct(), "trade_date")[0])
 
 
-def refresh_derived(spark: SparkSession, source_root: str, lake: Lake) -> None:
-    """Bring up to date what follows from the stored datasets: adjusted prices of every bar,
-    the US indices, the load-state snapshot and the coverage statistics."""
-    if lake.exists("daily") and lake.exists("adj_factor"):
+def days_to_adjust(lake: Lake) -> DataFrame:
+    """Days whose bars or factors were loaded after their adjusted prices, by the load log, in
+    which adjusted prices have an entry per day like any dataset."""
+    latest = loadlog.latest_attempts(lake.read_load_log().where("status = 'completed'"), loadlog.day_key())
+    day = latest.select("dataset", "updated_at", parse_yyyymmdd("key").alias("trade_date")).where("trade_date is not null")
+    adjusted = day.where("dataset = 'adjusted_daily'").select("trade_date", F.col("updated_at").alias("adjusted_at"))
+    loaded = day.where(F.col("dataset").isin("daily", "adj_factor")).groupBy("trade_date").agg(F.max("updated_at").alias("loaded_at"))
+    return loaded.join(adjusted, "trade_date", "left").where("adjusted_at is null or adjusted_at < loaded_at").select("trade_date")
+
+
+def refresh_adjusted_prices(lake: Lake) -> None:
+    """Adjust what was loaded since the last time; everything when nothing is stored yet."""
+    if lake.exists("adjusted_daily"):
+        days = cut_lineage(days_to_adjust(lake))
+        if days.isEmpty():
+            return
+        refresh_adjusted(lake, days)
+    else:
         factors = lake.read_table("adj_factor").groupBy("ts_code", "trade_date").agg(F.max("adj_factor").alias("adj_factor"))
         lake.write_by_month(adjusted_prices(lake.read_table("daily"), factors), "adjusted_daily")
+        days = lake.read_table("adjusted_daily").select("trade_date").distinct()
+    counts = lake.read_table("adjusted_daily").join(F.broadcast(days), "trade_date").groupBy("trade_date").agg(F.count("*").alias("n"))
+    keyed = days.join(counts, "trade_date", "left").select(date_text("trade_date").alias("key"), F.coalesce("n", F.lit(0)).alias("n"))
+    lake.append_load_log(load_log_rows(lake.spark, keyed, "adjusted_daily", "key", "n"))
+
+
+def refresh_derived(spark: SparkSession, source_root: str, lake: Lake) -> None:
+    """Bring up to date what follows from the stored datasets: adjusted prices, the US indices,
+    the load-state snapshot and the coverage statistics."""
+    if lake.exists("daily") and lake.exists("adj_factor"):
+        refresh_adjusted_prices(lake)
     if lake.exists("us_daily"):
         resume_indices(spark, source_root, lake, lake.read_table("us_daily").dropDuplicates(["ts_code", "trade_date"]))
     if lake.exists("ingestion_state"):

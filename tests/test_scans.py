@@ -73,8 +73,6 @@ def test_footprint_counts_files_without_rows(spark, odd_dir, tmp_path):
 def test_listing_dates(spark, odd_dir):
     valid = [r[0] for r in spark.read.parquet(f"{odd_dir}/us_basic.parquet").select("list_date").collect() if r[0] and r[0].strip()]
     assert S.earliest_listing(spark, odd_dir).first()[0] == dt.datetime.strptime(min(valid).strip(), "%Y%m%d").date()
-    listed = [r for r in spark.read.parquet(f"{odd_dir}/stock_basic.parquet").collect() if (r.list_date or "").startswith("2020")]
-    assert sorted(r.ts_code for r in S.scan_year_windows(spark, odd_dir, 2020).collect()) == sorted(r.ts_code for r in listed)
 
 
 def test_period_range_reaches_the_scan_and_keeps_padded_dates(spark, odd_dir, tmp_path):
