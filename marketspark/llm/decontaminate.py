@@ -130,6 +130,8 @@ class ItemIndex:
                     marks = simhashes(running_bits(h), size)
                     by_size.setdefault(size, []).extend((i, at, marks[at]) for at in {0, (len(h) - size) // 2, len(h) - size})
         self.sizes = {size: Blocks(marks) for size, marks in by_size.items()}
+        self.lengths, self.run_counts = (np.array([len(x) for x in held], np.int64) for held in (self.hashes, self.runs))
+        self.known_runs = np.unique(np.concatenate([np.zeros(1, np.uint64), *self.runs]))
 
     @staticmethod
     def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -138,19 +140,27 @@ class ItemIndex:
     def matches(self, document: Words, least: float) -> dict[tuple[int, int], tuple[float, int]]:
         """``(text, item)`` to the best similarity and the first word of that passage."""
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        tried, sums = set(), running_bits(document.hashes)
+        tried, sums, bounds = set(), running_bits(document.hashes), document.bounds
+        runs = shingles(document, RUN_WORDS)
+        shift = runs.bounds - bounds
+        slot = np.minimum(np.searchsorted(self.known_runs, runs.hashes), len(self.known_runs) - 1)
+        seen = np.concatenate([[0], np.cumsum(self.known_runs[slot] == runs.hashes)])
         for size, blocks in self.sizes.items():
             w, p = blocks.near(simhashes(sums, size))
-            text = np.searchsorted(document.bounds, w, "right") - 1
-            for t, i, start in set(zip(text.tolist(), blocks.item[p].tolist(), (w - blocks.offset[p]).tolist(), strict=True)) - tried:
-                tried.add((t, i, start))
-                # A passage this alike has at most so many words more or less than the item.
-                number = len(self.hashes[i])
-                spare = int(len(self.runs[i]) * (1 / least - 1))
-                lo, hi = max(start - spare, document.bounds[t]), min(start + number + spare, document.bounds[t + 1])
-                s, first = best_passage(self.run_hashes(document.hashes[lo:hi], min(RUN_WORDS, number)), self.runs[i])
+            text, item, start = np.searchsorted(bounds, w, "right") - 1, blocks.item[p], w - blocks.offset[p]
+            # A passage this alike has at most so many words more or less than the item.
+            spare = (self.run_counts[item] * (1 / least - 1)).astype(np.int64)
+            lo, hi = np.maximum(start - spare, bounds[text]), np.minimum(start + self.lengths[item] + spare, bounds[text + 1])
+            # It holds most of the item's runs, so it has at least as many that any item holds.
+            short = self.lengths[item] < RUN_WORDS
+            first, last = lo + shift[text], np.where(short, lo, hi - RUN_WORDS + 1) + shift[text]
+            held = short | (seen[last] - seen[first] >= least * self.run_counts[item] - 1e-9)
+            for t, i, a, b in set(zip(*(x[held].tolist() for x in (text, item, lo, hi)), strict=True)) - tried:
+                tried.add((t, i, a, b))
+                own = self.run_hashes(document.hashes[a:b], len(self.hashes[i])) if len(self.hashes[i]) < RUN_WORDS else runs.hashes[a + shift[t] : b + shift[t] - RUN_WORDS + 1]
+                s, at = best_passage(own, self.runs[i])
                 if s >= least:
-                    best[t, i] = max(best.get((t, i), (0.0, 0)), (s, -int(lo + first - document.bounds[t])))
+                    best[t, i] = max(best.get((t, i), (0.0, 0)), (s, -int(a + at - bounds[t])))
         return {k: (s, -first) for k, (s, first) in best.items()}
 
 
@@ -159,7 +169,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     passage of, at the place where they are most alike.
 
     Items longer than 86 words are sought by windows of 86 and 58. Null, empty and wordless texts
-    match nothing. A repeated row is reported as often as it occurs; items with equal
+    match nothing. An item of fewer than five words matches every text that holds these words in
+    a row. A repeated row is reported as often as it occurs; items with equal
     texts are each reported. The items are a query set: they are read to the driver in
     blocks of bounded size, and each block takes one pass over the documents."""
     spark = docs.sparkSession
