@@ -27,8 +27,8 @@ SKETCHES = 12
 DRAWN = 3
 #: Documents of a group compared by one task; a larger group is split over tasks.
 GROUP = 256
-#: Word counts kept per text to rule out pairs before their words are compared.
-BINS = 128
+#: Different words whose places in texts are held at once while common words are counted.
+WORDS_AT_ONCE = 4096
 
 
 def _labelled(runs: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -144,23 +144,45 @@ def _compare(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return rows.repartition("centre", "part").sortWithinPartitions("centre", "part", "member").mapInPandas(run, "id long, centre long, similarity double")
 
 
-def links_across(texts: list[np.ndarray], root: np.ndarray, part: np.ndarray, least: float) -> list[tuple[int, int]]:
+def common_words(texts: list[np.ndarray], rows: np.ndarray) -> np.ndarray:
+    """How many words, with repeats, the texts at ``rows`` have in common with every text."""
+    bounds = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+    owner, labelled = _labelled(Words(np.concatenate(texts).astype(np.uint64), bounds))
+    _, column, held = np.unique(labelled, return_inverse=True, return_counts=True)
+    column = np.where(held > 1, np.cumsum(held > 1) - 1, -1)[column]
+    order = np.argsort(column, kind="stable")
+    order = order[np.searchsorted(column[order], 0) :]
+    found = np.zeros((len(rows), len(texts)), np.float32)
+    for first in range(0, column.max(initial=-1) + 1, WORDS_AT_ONCE):
+        lo, hi = np.searchsorted(column[order], [first, first + WORDS_AT_ONCE])
+        places = np.zeros((len(texts), WORDS_AT_ONCE), np.float32)
+        places[owner[order[lo:hi]], column[order[lo:hi]] - first] = 1
+        found += places[rows] @ places.T
+    return found
+
+
+def links_across(texts: list[np.ndarray], root: np.ndarray, part: np.ndarray, earlier: np.ndarray, least: float) -> list[tuple[int, int]]:
     """Positions of alike texts whose ``root`` differs, until no more such pair is left.
 
-    A link gives both sides one root, so texts that are connected are not compared again.
-    If ``part`` has two values, only texts of different parts are compared."""
+    A link gives both sides one root, so texts that are connected are not compared again. If
+    ``part`` has two values, only texts of different parts are compared; texts that agree in
+    a column of ``earlier`` are compared elsewhere. Each edit takes away at most one common
+    word, so only pairs with enough words in common are aligned."""
     root, length = root.copy(), np.array([len(t) for t in texts])
-    counts = np.array([np.bincount(t % BINS, minlength=BINS) for t in texts], np.int32)
-    across, found = part.min() != part.max(), []
-    for i in range(len(texts) - 1):
-        other = i + 1 + np.flatnonzero((root[i + 1 :] != root[i]) & ((part[i + 1 :] != part[i]) | (not across)))
-        # Words counted together can only make two texts look more alike than they are.
-        longest = np.maximum(length[other], length[i])
-        edits = longest - np.minimum(counts[other], counts[i]).sum(axis=1)
-        for j in other[edits <= (1 - least) * longest + 1e-9].tolist():
-            if root[j] != root[i] and word_similarity(texts[i], texts[j], least):
-                found.append((i, j))
-                root[root == root[j]] = root[i]
+    open_ = np.triu(root[:, None] != root, 1)
+    if part.min() != part.max():
+        open_ &= part[:, None] != part
+    for column in earlier.T:
+        open_ &= column[:, None] != column
+    rows, found = np.flatnonzero(open_.any(axis=1)), []
+    if not len(rows):
+        return found
+    longest = np.maximum(length[rows, None], length)
+    open_[rows] &= longest - common_words(texts, rows) <= (1 - least) * longest + 1e-9
+    for i, j in np.argwhere(open_).tolist():
+        if root[j] != root[i] and word_similarity(texts[i], texts[j], least):
+            found.append((i, j))
+            root[root == root[j]] = root[i]
     return found
 
 
@@ -168,7 +190,8 @@ def _link_members(members: DataFrame, texts: DataFrame, least: float) -> DataFra
     """Links ``(a, b)`` that connect all alike members of each group, for rows ``(k, key, id,
     root)``; those with one root are connected already.
 
-    A large group is cut into parts, and a task compares two parts with each other."""
+    A large group is cut into parts, and a task compares two parts with each other. Texts that
+    share several sketches are compared for the first of them only."""
     sizes = members.groupBy("k", "key").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("parts"))
     dealt = members.join(sizes, ["k", "key"]).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -177,7 +200,8 @@ def _link_members(members: DataFrame, texts: DataFrame, least: float) -> DataFra
 
     def links(group: list) -> list[tuple[int, int]]:
         root, part = (np.array([getattr(r, c) for r in group]) for c in ("root", "part"))
-        found = links_across([np.frombuffer(r.words, np.uint32) for r in group], root, part, least)
+        earlier = np.array([r.sketch[: r.k] for r in group]).reshape(len(group), group[0].k)
+        found = links_across([np.frombuffer(r.words, np.uint32) for r in group], root, part, earlier, least)
         return [(group[i].id, group[j].id) for i, j in found]
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -264,7 +288,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     alike = results.where("similarity > 0").select(F.col("centre").alias("a"), F.col("id").alias("b"))
     members = centred.join(connected(alike), "id", "left").select("k", "key", "id", F.coalesce("root", "id").alias("root"))
     mixed = members.groupBy("k", "key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("k", "key")
-    further = _link_members(cut_lineage(members.join(mixed, ["k", "key"], "left_semi")), texts, least)
+    sketched_texts = texts.join(firsts.select(F.col("first").alias("id"), "sketch"), "id")
+    further = _link_members(cut_lineage(members.join(mixed, ["k", "key"], "left_semi")), sketched_texts, least)
     links = cut_lineage(alike.unionByName(further.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).distinct())
     roots = connected(links)
     number = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
