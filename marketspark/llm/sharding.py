@@ -62,8 +62,10 @@ def shard_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         coarse, bits = bits + 1, min(_MOST_BITS, bits + 8)
 
 
-def in_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
-    """``docs`` with their ``shard``, rows of a shard together, ready to be written."""
+def in_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_bytes: int = MAX_SHARD_BYTES, order_col: str | None = None) -> DataFrame:
+    """``docs`` with their ``shard`` (which replaces a column of that name), ready to be
+    written: rows of a shard together, and sorted by ``order_col`` if there is one."""
     shards = shard_documents(docs, id_col, text_col, max_bytes).select(F.col(id_col).alias("_sharded"), F.col("shard").alias("_shard")).distinct()
     found = docs.join(shards, docs[id_col].eqNullSafe(shards["_sharded"]))
-    return found.select(*[docs[c] for c in docs.columns if c != "shard"], F.col("_shard").alias("shard")).hint("rebalance", "shard")
+    found = found.select(*[docs[c] for c in docs.columns if c != "shard"], F.col("_shard").alias("shard"))
+    return found.orderBy("shard", order_col) if order_col else found.hint("rebalance", "shard")

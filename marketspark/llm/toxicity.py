@@ -56,7 +56,7 @@ def _log_odds(keys: list[np.ndarray], toxic: np.ndarray, size: int) -> tuple[np.
     for label in (0, 1):
         for k in (k for k, t in zip(keys, toxic, strict=True) if t == label):
             counts[label, k] += 1
-    prior = np.clip(toxic.mean(), 0.01, 0.99)
+    prior = np.clip(toxic.mean() if len(toxic) else 0, 0.01, 0.99)
     share = (counts[1] + 5 * prior) / (counts.sum(axis=0) + 5)
     return (np.log(share / (1 - share)) - np.log(prior / (1 - prior))).astype(np.float32), counts.sum(axis=0)
 
@@ -77,6 +77,7 @@ class ToxicityModel:
     table: np.ndarray
     odds: np.ndarray
     network: Network
+    trained: bool = False
 
     def rows(self, hashes: np.ndarray) -> np.ndarray:
         """Row of each word in ``table``; unknown words have row 0."""
@@ -84,11 +85,12 @@ class ToxicityModel:
         return np.where(self.vocabulary[at] == hashes, at + 1, 0)
 
     def score(self, texts: list[str]) -> np.ndarray:
-        """Highest probability of any window of each text; 0 for a text without words."""
+        """Highest probability of any window of each text; 0 for a text without words, and for
+        all texts if the model never saw a labelled one."""
         spans = word_spans(texts)
         out = np.zeros(len(texts))
         first, length, owner = _windows(spans.bounds)
-        if not len(first):
+        if not len(first) or not self.trained:
             return out
         vectors = np.concatenate([self.table[self.rows(hash_spans(spans))], _by_word(spans, self.odds)], axis=1)
         gates = self.network.gates(vectors)
@@ -134,6 +136,7 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
             labels.append(label)
     if labels:
         train(model.network, table, np.array(rows).T, np.array(fixed).transpose(1, 0, 2), np.array(real, np.float32).T, np.array(labels))
+        model.trained = True
     return model
 
 

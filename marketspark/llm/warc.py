@@ -9,6 +9,7 @@ single ranges; nothing is unpacked.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import json
 import struct
@@ -82,11 +83,12 @@ def stored_members(read: Callable[[int, int], bytes], size: int) -> dict[str, Me
     return members
 
 
-def warc_record(page_id: int, url: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def warc_record(page_id: int, url: str, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """One compressed record. A revisit names the record it repeats and has no payload."""
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Date": date,
         "WARC-Target-URI": " ".join(url.split()),
         "WARC-Payload-Digest": f"sha1:{digest}",
         "X-Payload-Length": str(len(payload)),
@@ -125,11 +127,12 @@ def archive_pages(pages: DataFrame, folder: str | None = None, id_col: str = "pa
     """Write all pages to ZIP-packaged archives; returns ``(package, records)`` rows.
 
     Among pages with equal payloads of at least ``least_shared`` bytes, the one with the
-    largest id keeps the payload and the others revisit it. A null page is empty; rows with
+    largest id keeps the payload and the others revisit it. All records carry the time of this
+    call. A null page is empty; rows with
     a null id are left out. Packages go to ``folder``, by default a fresh one under the shared checkpoint
     directory. A task that runs again writes packages of other names; only those that the
     result names are complete and belong to it."""
-    spark = pages.sparkSession
+    spark, date = pages.sparkSession, f"{dt.datetime.now(dt.timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     folder = (folder or scratch_root(spark, "packages")).rstrip("/")
     payload = F.encode(F.coalesce(F.col(html_col), F.lit("")), "UTF-8")
     source = pages.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("page_id"), F.coalesce(F.col(url_col), F.lit("")).alias("url"), payload.alias("payload"))
@@ -137,8 +140,8 @@ def archive_pages(pages: DataFrame, folder: str | None = None, id_col: str = "pa
     source = source.withColumn("digest", F.when(large, F.sha1("payload")))
     digests = source.where("digest is not null").groupBy("digest").agg(F.max("page_id").alias("kept"), F.count("*").alias("n")).where("n > 1")
     # The choice is made on digests and ids alone; one digest may hold a third of all pages.
-    revisits = source.select("page_id", "digest").join(digests, "digest").where("page_id < kept").select("page_id", "kept").distinct()
-    marked = source.drop("digest").join(revisits, "page_id", "left")
+    revisits = source.select("page_id", "digest").join(digests, "digest").where("page_id < kept").select("page_id", "digest", "kept").distinct()
+    marked = source.join(revisits, ["page_id", "digest"], "left").drop("digest")
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith(("/", "file:")) else f"/{folder}")
@@ -147,7 +150,7 @@ def archive_pages(pages: DataFrame, folder: str | None = None, id_col: str = "pa
         def records(first: tuple, left: int) -> Iterator[tuple[int, bytes]]:
             for row in chain([first], rows):
                 digest = hashlib.sha1(row.payload).hexdigest()
-                record = warc_record(row.page_id, row.url, row.payload, digest, None if pd.isna(row.kept) else int(row.kept))
+                record = warc_record(row.page_id, row.url, row.payload, digest, None if pd.isna(row.kept) else int(row.kept), date)
                 left -= len(record)
                 yield row.page_id, record
                 if left <= 0:
@@ -181,7 +184,9 @@ def read_archives(packages: DataFrame) -> DataFrame:
                         yield pd.DataFrame([_row(read(members[DATA].start + x["offset"], x["length"])) for x in index[lo : lo + 200]], columns=["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]).astype({"refers_to": "Int64"})
 
     columns = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
-    return packages.select("package").repartition("package").mapInPandas(run, columns)
+    # One task per package: their paths are so short that they would end in a single task.
+    number = max(1, packages.count())
+    return packages.select("package").repartitionByRange(number, "package").mapInPandas(run, columns)
 
 
 def _row(packed: bytes) -> tuple:

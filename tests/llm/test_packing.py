@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketspark.llm.mixing import due_at, mix_sources, mixed_documents
 from marketspark.llm.sharding import in_shards, shard_documents
-from marketspark.llm.warc import archive_pages, read_archives, stored_members
+from marketspark.llm.warc import archive_pages, parse_record, read_archives, stored_members, warc_record
 
 
 def reader(data: bytes):
@@ -59,6 +59,25 @@ def test_pages_round_trip(spark):
     assert read_archives(archive_pages(docs.limit(0))).count() == 0
 
 
+def test_packages_are_read_by_several_tasks(spark):
+    docs = spark.range(40).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.repeat(F.lit("w "), 700).alias("html"))
+    packages = archive_pages(docs.repartition(8))
+    read = read_archives(packages).withColumn("task", F.spark_partition_id())
+    assert packages.count() > 4 and read.select("task").distinct().count() > 2 and read.count() == 40
+
+
+def test_pages_that_share_an_id_keep_their_payloads(spark):
+    one, two = "a" * 2000, "b" * 2000
+    docs = spark.createDataFrame([(1, "u", one), (1, "v", two), (2, "w", one)], "page_id long, url string, html string")
+    found = sorted((r.url, r.record_type, r.refers_to) for r in read_archives(archive_pages(docs)).collect())
+    assert found == [("u", "revisit", 2), ("v", "response", None), ("w", "response", None)]
+
+
+def test_records_have_a_date():
+    fields, block = parse_record(warc_record(3, "u", b"x", "0", None, "2024-01-02T03:04:05Z"))
+    assert fields["WARC-Date"] == "2024-01-02T03:04:05Z" and block == b"x"
+
+
 def expected_targets(sizes: dict, weights=(5, 2, 1), most=3) -> dict:
     names = sorted(sizes, key=lambda s: (s is None, s))
     weight = {s: weights[k % len(weights)] for k, s in enumerate(names)}
