@@ -8,7 +8,8 @@ executor repeats part of one stage and no plan grows over several.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.llm.decontaminate import find_leaks
@@ -20,36 +21,56 @@ from marketspark.llm.toxicity import score_toxicity, train_toxicity
 from marketspark.sources.lake import cut_lineage
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` but for the rows whose id is in ``ids``; rows with a null id stay."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs``, stored with a key ``_row`` of their own: ids may be null or repeated."""
+    return cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
+def _without(keyed: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents whose key is not among ``rows``."""
+    return keyed.join(rows.select("_row").distinct(), "_row", "left_anti").drop("_row")
+
+
+def _written_order(docs: DataFrame) -> Column:
+    """A number that grows in the order in which the rows of ``docs`` were written: by part
+    file and place in it. Rows that come from no file keep the order they have."""
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    part = lambda pattern: F.coalesce(F.regexp_extract("_metadata.file_name", pattern, 1).try_cast("long"), F.lit(0))
+    return F.shiftleft(part(r"part-(\d+)"), 43) + F.shiftleft(part(r"\.?-?c(\d+)\."), 33) + F.col("_metadata.row_index")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose most toxic window scores below the limit. The model learns from the
-    labelled documents among ``docs``."""
-    model = train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return _without(docs, score_toxicity(docs, model).where(F.col("score") >= TOXIC_SCORE))
+    labelled documents among ``docs``; without any, all stay."""
+    model, keyed = train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")), _keyed(docs)
+    return _without(keyed, score_toxicity(keyed, model, "_row").where(F.col("score") >= TOXIC_SCORE))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near-duplicates, the one with the smallest id."""
-    return _without(docs, near_duplicate_classes(docs).where("doc_id != class_id"))
+    """The first document of each class of near-duplicates."""
+    keyed = _keyed(docs)
+    return _without(keyed, near_duplicate_classes(keyed, "_row").where("_row != class_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    return _without(docs, find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    keyed = _keyed(docs)
+    return _without(keyed, find_leaks(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "_row"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in training order, repeated or left out as their source's share asks."""
+    """Documents in training order, repeated or left out as their source's share asks. Rows that
+    repeat an id come together."""
     return mixed_documents(docs, cut_lineage(mix_sources(docs)))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with the shard they belong to."""
-    return in_shards(docs)
+    """Documents with their ``shard``, and their ``position`` in the training order in which
+    they were written; each shard is sorted by it."""
+    return in_shards(docs.withColumn("position", _written_order(docs)), order_col="position")
 
 
 STAGES = [
