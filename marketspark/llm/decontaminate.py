@@ -14,7 +14,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.llm.tokens import Words, pieces, shingles, words
@@ -164,6 +165,21 @@ class ItemIndex:
         return {k: (s, -first) for k, (s, first) in best.items()}
 
 
+def item_indexes(items: DataFrame, item_col: str = "item_id", text_col: str = "text") -> Iterator[Broadcast[ItemIndex]]:
+    """Indexes of the benchmark items, broadcast, each over a block of bounded size; at least one."""
+    context = items.sparkSession.sparkContext
+    asked = items.select(F.col(item_col).cast("long").alias("item"), F.col(text_col).alias("text")).where("item is not null and text is not null").orderBy("item")
+    block, held, number = [], 0, 0
+    for row in asked.toLocalIterator():
+        block.append(row)
+        held += len(row.text)
+        if held >= BLOCK_CHARS:
+            yield context.broadcast(ItemIndex([r.item for r in block], [r.text for r in block]))
+            block, held, number = [], 0, number + 1
+    if block or not number:
+        yield context.broadcast(ItemIndex([r.item for r in block], [r.text for r in block]))
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
     """``(id, item, similarity, first_word)``: each document with each item that it holds a
     passage of, at the place where they are most alike.
@@ -173,15 +189,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     a row. A repeated row is reported as often as it occurs; items with equal
     texts are each reported. The items are a query set: they are read to the driver in
     blocks of bounded size, and each block takes one pass over the documents."""
-    spark = docs.sparkSession
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    asked = items.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).where("item is not null and text is not null").orderBy("item")
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"id {kind}, item long, similarity double, first_word long"
 
-    def search(block: list) -> DataFrame:
-        index = spark.sparkContext.broadcast(ItemIndex([r.item for r in block], [r.text for r in block]))
-
+    def search(index: Broadcast[ItemIndex]) -> DataFrame:
         def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for part in pieces(frames):
                 found = index.value.matches(words(part["text"].tolist()), least)
@@ -190,13 +202,25 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
         return source.mapInPandas(run, schema)
 
-    found, block, held = [], [], 0
-    for row in asked.toLocalIterator():
-        block.append(row)
-        held += len(row.text)
-        if held >= BLOCK_CHARS:
-            found.append(search(block))
-            block, held = [], 0
-    if block or not found:
-        found.append(search(block))
-    return union_all(found).withColumnsRenamed({"id": id_col, "item": item_col})
+    return union_all(map(search, item_indexes(items, item_col, item_text_col))).withColumnsRenamed({"id": id_col, "item": item_col})
+
+
+def without_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
+    """The rows of ``docs`` in which :func:`find_leaks` finds no item. Rows are judged where they
+    are, so neither their ids nor other columns matter, and nothing is shuffled."""
+
+    def leaks(index: Broadcast[ItemIndex]) -> Column:
+        @F.pandas_udf("boolean")
+        def holds(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for texts in batches:
+                found: list[bool] = []
+                for part in pieces(iter([texts.to_frame("text")])):
+                    hit = {t for t, _ in index.value.matches(words(part["text"].tolist()), least)}
+                    found += [t in hit for t in range(len(part))]
+                yield pd.Series(found, dtype="bool")
+
+        return holds(F.col(text_col))
+
+    for index in item_indexes(items, item_col, item_text_col):
+        docs = docs.where(~leaks(index))
+    return docs

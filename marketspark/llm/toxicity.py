@@ -161,3 +161,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
     return source.mapInPandas(run, f"id {kind}, score double").withColumnRenamed("id", id_col)
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, limit: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``limit``. Rows are judged where they are, so
+    neither their ids nor other columns matter, and nothing is shuffled."""
+    held = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([s for part in pieces(iter([texts.to_frame("text")])) for s in held.value.score(part["text"].tolist())], dtype="float64")
+
+    return docs.where(score(F.col(text_col)) < limit)
