@@ -12,25 +12,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.llm.decontaminate import find_leaks
+from marketspark.llm.decontaminate import without_leaks
 from marketspark.llm.mixing import mix_sources, mixed_documents
 from marketspark.llm.near_duplicates import near_duplicate_classes
 from marketspark.llm.queries import TOXIC_SCORE
 from marketspark.llm.sharding import in_shards
-from marketspark.llm.toxicity import score_toxicity, train_toxicity
+from marketspark.llm.toxicity import train_toxicity, without_toxic
 from marketspark.sources.lake import cut_lineage
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs``, stored with a key ``_row`` of their own: ids may be null or repeated."""
-    return cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
-
-
-def _without(keyed: DataFrame, rows: DataFrame) -> DataFrame:
-    """The documents whose key is not among ``rows``."""
-    return keyed.join(rows.select("_row").distinct(), "_row", "left_anti").drop("_row")
-
-
 def _written_order(docs: DataFrame) -> Column:
     """A number that grows in the order in which the rows of ``docs`` were written: by part
     file and place in it. Rows that come from no file keep the order they have."""
@@ -45,20 +35,20 @@ def _written_order(docs: DataFrame) -> Column:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose most toxic window scores below the limit. The model learns from the
     labelled documents among ``docs``; without any, all stay."""
-    model, keyed = train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")), _keyed(docs)
-    return _without(keyed, score_toxicity(keyed, model, "_row").where(F.col("score") >= TOXIC_SCORE))
+    return without_toxic(docs, train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")), TOXIC_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each class of near-duplicates."""
-    keyed = _keyed(docs)
-    return _without(keyed, near_duplicate_classes(keyed, "_row").where("_row != class_id"))
+    """The first document of each class of near-duplicates. Ids may be null or repeated, so rows
+    are stored with a key of their own."""
+    keyed = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
+    copies = near_duplicate_classes(keyed, "_row").where("_row != class_id").select("_row")
+    return keyed.join(copies, "_row", "left_anti").drop("_row")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    keyed = _keyed(docs)
-    return _without(keyed, find_leaks(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "_row"))
+    return without_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
