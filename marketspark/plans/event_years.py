@@ -94,7 +94,7 @@ def refresh_event_years(spark: SparkSession, source_root: str, lake_root: str, t
     return union_all(stored)
 
 
-def scan_year_windows(spark: SparkSession, source_root: str, year: int | None = 2020, dataset: str = "new_share", lake_root: str | None = None) -> DataFrame:
+def scan_year_windows(spark: SparkSession, source_root: str, year: int | None = None, dataset: str = "new_share", lake_root: str | None = None) -> DataFrame:
     """The events of one year, or of all years when ``year`` is None, from the table stored by
     year; it is stored first where the lake has none."""
     lake = Lake(spark, resolve_lake(spark, lake_root, "event-years"))

@@ -18,8 +18,8 @@ from marketspark.operators import query as q
 from marketspark.operators.adjust import adjusted_prices
 from marketspark.plans.adjusted import ADJUSTED_VIEW, clean_bars_and_factors
 from marketspark.session import resolve_lake
-from marketspark.sources.files import file_sizes
-from marketspark.sources.lake import Lake, code_bucket, union_all
+from marketspark.sources.files import file_sizes, key_ranges
+from marketspark.sources.lake import Lake, code_bucket, cut_lineage, union_all
 from marketspark.sources.vendor import read_vendor, table_path
 
 VENDOR_TABLES = (
@@ -251,32 +251,35 @@ def earliest_listing(spark: SparkSession, source_root: str, default: str = "2004
 
 
 # --------------------------------------------------------------------------- storage
-#: The date column whose range, or the code column whose distinct values, are reported.
-_FOOTPRINT_KEYS = {
-    "daily": ("trade_date", None),
-    "adj_factor": ("trade_date", None),
-    "us_daily": ("trade_date", None),
-    "income": ("end_date", None),
-    "trade_cal": ("cal_date", None),
-    "us_tradecal": ("cal_date", None),
-    "ingestion_state": (None, None),
-    "stock_basic": (None, "ts_code"),
-    "us_basic": (None, "ts_code"),
-}
+#: Masters, of which the distinct codes are counted; other tables have a range of keys.
+MASTERS = ("stock_basic", "us_basic", "index_basic")
+_RANGED = {**{t: c for t, c in TIME_COLUMNS.items() if t not in MASTERS}, "macro": "period"}
 
 
 def lake_footprint(spark: SparkSession, source_root: str) -> DataFrame:
-    """Per stored dataset: files (those without rows too), bytes, and date range or number of
-    codes. Files and bytes come from the listing; of the rows only the key column is read."""
-    parts = []
-    for name, (date_col, code_col) in _FOOTPRINT_KEYS.items():
-        tag = F.lit(name).alias("dataset")
-        stored = file_sizes(spark, table_path(source_root, name)).groupBy(tag).agg(F.count("*").alias("n_files"), F.sum("size").alias("bytes"))
-        key = F.col(date_col).cast("string") if date_col else F.lit(None).cast("string")
-        codes = F.count_distinct(F.col(code_col)) if code_col else F.lit(None).cast("long")
-        rows = read_vendor(spark, source_root, name).agg(F.min(key).alias("min_key"), F.max(key).alias("max_key"), codes.alias("n_codes"))
-        parts.append(stored.join(rows.select(tag, "*"), "dataset").select("dataset", "n_files", "bytes", "min_key", "max_key", "n_codes"))
-    return union_all(parts)
+    """Per stored dataset: files (those without rows too), bytes, and the range of its time
+    column or, for masters, the number of codes.
+
+    Files and bytes come from the listing, ranges from the statistics in the Parquet footers,
+    read in one job for all datasets. A column is only read for a table written without
+    statistics, and for the codes of masters."""
+    listed = union_all(
+        file_sizes(spark, table_path(source_root, name)).select(F.lit(name).alias("dataset"), F.lit(_RANGED.get(name, "")).alias("key"), "path", "size")
+        for name in VENDOR_TABLES
+    )
+    stored = cut_lineage(key_ranges(listed).groupBy("dataset").agg(
+        F.count("*").alias("n_files"), F.sum("size").alias("bytes"), F.min("low").alias("min_key"), F.max("high").alias("max_key"), F.every("known").alias("known")
+    ))
+    read = [
+        read_vendor(spark, source_root, name).agg(F.count_distinct("ts_code").alias("n_codes")).select(F.lit(name).alias("dataset"), "n_codes", F.lit(None).cast("string").alias("low"), F.lit(None).cast("string").alias("high"))
+        for name in MASTERS
+    ]
+    for row in stored.where("not known").collect():  # at most one row per dataset
+        key = F.col(_RANGED[row.dataset]).cast("string")
+        read.append(read_vendor(spark, source_root, row.dataset).agg(F.min(key).alias("low"), F.max(key).alias("high")).select(F.lit(row.dataset).alias("dataset"), F.lit(None).cast("long").alias("n_codes"), "low", "high"))
+    found = stored.join(F.broadcast(union_all(read)), "dataset", "left")
+    keys = [F.when(F.col("known"), F.col(own)).otherwise(F.col(other)).alias(own) for own, other in (("min_key", "low"), ("max_key", "high"))]
+    return found.select("dataset", "n_files", "bytes", *keys, "n_codes")
 
 
 def normalize_dates(

@@ -1,15 +1,16 @@
-"""File-level reads: datasets whose files drifted in columns or physical types, lake
-copies compared file by file, and vendor sources read page by page."""
+"""File-level reads: datasets whose files drifted in columns or physical types, and
+lake copies compared file by file."""
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     ByteType,
     DataType,
     DoubleType,
@@ -22,7 +23,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from marketspark.sources.lake import _hadoop_fs
+from marketspark.sources.lake import Lake, _hadoop_fs
 
 #: Bytes of a file that a task holds while hashing it.
 CHUNK_BYTES = 8 << 20
@@ -149,19 +150,13 @@ def _escape(s: str) -> str:
 
 
 def file_sizes(spark: SparkSession, root: str) -> DataFrame:
-    """``(path, size)`` of every data file under ``root``, from file-system metadata alone."""
+    """``(path, size, modified)`` of every data file under ``root``, from metadata alone."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return files.select("path", F.col("length").alias("size"))
+    return files.select("path", F.col("length").alias("size"), F.col("modificationTime").alias("modified"))
 
 
-def file_inventory(spark: SparkSession, root: str, by: str = "size") -> DataFrame:
-    """``(path, size, digest)`` of every data file under ``root``, paths relative to it.
-    ``by="hash"`` adds a SHA-256 digest, for which tasks read the files in chunks, so that a
-    file may have any size; ``by="size"`` reads metadata only."""
-    files = file_sizes(spark, root)
-    relative = _relative("path", root).alias("path")
-    if by != "hash":
-        return files.select(relative, "size", F.lit(None).cast("string").alias("digest"))
+def _with_digest(files: DataFrame) -> DataFrame:
+    """``files`` with the SHA-256 of each; tasks read in chunks, so a file may have any size."""
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -175,7 +170,56 @@ def file_inventory(spark: SparkSession, root: str, by: str = "size") -> DataFram
                 found.append(total.hexdigest())
             yield batch.assign(digest=found)
 
-    return files.mapInPandas(digest, "path string, size long, digest string").select(relative, "size", "digest")
+    return files.mapInPandas(digest, StructType([*files.schema.fields, StructField("digest", StringType())]))
+
+
+def file_inventory(spark: SparkSession, root: str, by: str = "size", manifest: str | None = None) -> DataFrame:
+    """``(path, size, digest)`` of every data file under ``root``, paths relative to it.
+    ``by="size"`` reads metadata only; ``by="hash"`` adds a SHA-256 digest.
+
+    With ``manifest``, a folder of its own for each root, digests are kept there: the next
+    inventory hashes only files whose size or time of change differs from the last one."""
+    files, relative = file_sizes(spark, root), _relative("path", root).alias("path")
+    if by != "hash":
+        return files.select(relative, "size", F.lit(None).cast("string").alias("digest"))
+    if manifest is None:
+        return _with_digest(files).select(relative, "size", "digest")
+    store = Lake(spark, manifest)
+    if store.snapshot_version("files") is None:
+        found = _with_digest(files)
+    else:
+        known = files.join(store.read_snapshot("files"), ["path", "size", "modified"], "left")
+        found = known.where("digest is not null").unionByName(_with_digest(known.where("digest is null").drop("digest")))
+    store.write_snapshot(found, "files", keep_previous_if_empty=False)
+    return store.read_snapshot("files").select(relative, "size", "digest")
+
+
+def key_ranges(files: DataFrame) -> DataFrame:
+    """``files`` (``path`` and the name of a ``key`` column) with the least and greatest key of
+    each Parquet file as text, from the statistics in its footer. ``known`` is false where a
+    row group with keys has none."""
+    import pyarrow.parquet as pq
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for path, key in zip(batch["path"], batch["key"], strict=True):
+                fs, inner = _arrow_location(path)
+                footer, lows, highs, known = pq.read_metadata(inner, filesystem=fs), [], [], True
+                at = footer.schema.names.index(key) if key in footer.schema.names else None
+                for group in range(footer.num_row_groups if at is not None else 0):
+                    column = footer.row_group(group).column(at)
+                    stats = column.statistics
+                    if stats is not None and stats.has_min_max:
+                        lows.append(str(stats.min))
+                        highs.append(str(stats.max))
+                    elif stats is None or stats.null_count != column.num_values:
+                        known = known and not column.num_values
+                found.append((min(lows, default=None), max(highs, default=None), known))
+            yield batch.assign(low=[f[0] for f in found], high=[f[1] for f in found], known=[f[2] for f in found])
+
+    added = [StructField("low", StringType()), StructField("high", StringType()), StructField("known", BooleanType())]
+    return files.mapInPandas(read, StructType([*files.schema.fields, *added]))
 
 
 def diff_file_sets(left: DataFrame, right: DataFrame, by: str = "size") -> DataFrame:
@@ -200,48 +244,8 @@ def diff_file_sets(left: DataFrame, right: DataFrame, by: str = "size") -> DataF
     )
 
 
-def diff_lakes(spark: SparkSession, left_root: str, right_root: str, by: str = "size") -> DataFrame:
-    """Compare two lake copies file by file."""
-    return diff_file_sets(file_inventory(spark, left_root, by), file_inventory(spark, right_root, by), by)
-
-
-PAGE_SIZE = 5000
-MAX_PAGES = 2000
-
-
-def read_pages(
-    keys: DataFrame,
-    fetch: Callable[[str, int, int], pd.DataFrame],
-    schema: StructType,
-    key_col: str = "key",
-    page_size: int = PAGE_SIZE,
-    max_pages: int = MAX_PAGES,
-) -> DataFrame:
-    """Read a paged source for every key (a date, period or code) of ``keys``.
-
-    Keys are spread over tasks; each task asks ``fetch(key, offset, page_size)`` for
-    successive pages of its keys until a page is short or empty and streams the pages out
-    as Arrow batches. A key whose ``max_pages``-th page is still full fails the job: the
-    source is larger than expected, or repeats itself, and a part of it must not pass for
-    the whole. The output has ``schema`` plus
-    the ``key`` and the ``page`` number each row came from."""
-    out_schema = StructType([StructField("key", StringType()), StructField("page", IntegerType()), *schema.fields])
-    names = [f.name for f in schema.fields]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for key in batch[key_col].astype(str):
-                for page in range(max_pages):
-                    rows = fetch(key, page * page_size, page_size)
-                    if len(rows):
-                        frame = rows[names].copy()
-                        frame.insert(0, "page", page)
-                        frame.insert(0, "key", key)
-                        yield frame
-                    if len(rows) < page_size:
-                        break
-                else:
-                    raise RuntimeError(f"key {key!r} still has rows after {max_pages} pages of {page_size}")
-
-    spread = keys.select(F.col(key_col).cast("string").alias(key_col)).distinct().repartition(F.col(key_col))
-    return spread.mapInPandas(run, out_schema)
+def diff_lakes(spark: SparkSession, left_root: str, right_root: str, by: str = "size", manifests: tuple[str, str] | None = None) -> DataFrame:
+    """Compare two lake copies file by file. ``manifests`` are folders that keep the digests of
+    either side, so that the next comparison hashes only files that changed."""
+    left, right = manifests or (None, None)
+    return diff_file_sets(file_inventory(spark, left_root, by, left), file_inventory(spark, right_root, by, right), by)

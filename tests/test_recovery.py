@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from marketspark.plans import indices, landing, loads, research, scans
 from marketspark.plans.events import distinct_codes, macro_range
-from marketspark.sources.files import read_pages
 from marketspark.sources.lake import Lake
+from marketspark.sources.pages import read_pages
 from tests.oracle import assert_same_rows
 
 DAYS = [dt.date(2024, 3, 4), dt.date(2024, 3, 5), dt.date(2024, 3, 6)]
@@ -51,11 +51,10 @@ def test_merge_stopped_between_delete_and_move_is_finished_later(spark, lake_roo
 
 def test_paged_source_beyond_its_limit_fails(spark):
     fetch = lambda key, offset, limit: pd.DataFrame({"n": range(offset, min(offset + limit, 10))})
-    keys = spark.createDataFrame([("k",)], "key string")
     schema = spark.createDataFrame([], "n long").schema
-    assert read_pages(keys, fetch, schema, page_size=3, max_pages=4).count() == 10
+    assert read_pages(spark, ["k"], fetch, schema, page_size=3, max_pages=4).count() == 10
     with pytest.raises(Exception, match="still has rows"):
-        read_pages(keys, fetch, schema, page_size=2, max_pages=3).count()
+        read_pages(spark, ["k"], fetch, schema, page_size=2, max_pages=3).count()
 
 
 def test_each_index_resumes_from_its_own_day(spark, data_dir, lake_root):

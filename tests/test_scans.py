@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,25 +50,26 @@ def test_sql_over_views_binds_parameters(spark, odd_dir):
     assert none.count() == 0
 
 
-def test_footprint_counts_files_and_codes(spark, odd_dir):
-    rows = {r["dataset"]: r for r in S.lake_footprint(spark, odd_dir).collect()}
-    assert rows["daily"]["n_files"] >= 1 and rows["daily"]["bytes"] > 0
-    assert rows["daily"]["min_key"] <= rows["daily"]["max_key"]
-    n = spark.read.parquet(f"{odd_dir}/us_basic.parquet").select("ts_code").distinct().count()
-    assert rows["us_basic"]["n_codes"] == n
-
-
-def test_quality_gate_fails_on_errors(spark, odd_dir):
-    with pytest.raises(S.QualityError):
-        S.validate_lake(spark, odd_dir, fail_on_error=True)
-
-
-def test_footprint_counts_files_without_rows(spark, odd_dir, tmp_path):
-    for table in S._FOOTPRINT_KEYS:
+@pytest.mark.parametrize("statistics", ["true", "false"])
+def test_footprint_lists_every_table(spark, odd_dir, tmp_path, statistics):
+    # Without statistics in the files, the keys are read from the column instead.
+    level = {"true": "ROWGROUP", "false": "NONE"}[statistics]
+    for table in S.VENDOR_TABLES:
+        if level == "ROWGROUP":
+            rows = spark.read.parquet(f"{odd_dir}/{table}.parquet")
+            rows.repartition(2).write.parquet(f"{tmp_path}/{table}.parquet")
+            rows.limit(0).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{table}.parquet")
+        else:
+            (tmp_path / f"{table}.parquet").mkdir()
+            pq.write_table(pq.read_table(f"{odd_dir}/{table}.parquet"), f"{tmp_path}/{table}.parquet/a.parquet", write_statistics=False)
+    found = {r.dataset: r for r in S.lake_footprint(spark, str(tmp_path)).collect()}
+    assert set(found) == set(S.VENDOR_TABLES) and len(found) == 16
+    for table, row in found.items():
         rows = spark.read.parquet(f"{odd_dir}/{table}.parquet")
-        rows.coalesce(1).write.parquet(f"{tmp_path}/{table}.parquet")
-        rows.limit(0).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{table}.parquet")
-    assert {r["n_files"] for r in S.lake_footprint(spark, str(tmp_path)).collect()} == {2}
+        assert row.n_files == (3 if level == "ROWGROUP" else 1) and row.bytes > 0
+        key = S._RANGED.get(table)
+        assert (row.min_key, row.max_key) == (tuple(rows.agg(F.min(key), F.max(key)).first()) if key else (None, None)), table
+        assert row.n_codes == (rows.select("ts_code").where("ts_code is not null").distinct().count() if table in S.MASTERS else None)
 
 
 def test_listing_dates(spark, odd_dir):
