@@ -130,7 +130,8 @@ def next_open_map(calendar: DataFrame) -> DataFrame:
     """``(exchange, cal_date, next_open, first_open, lo, hi)``: for each day of the span,
     the first open day strictly after it."""
     dense = _dense_days(calendar)
-    later = Window.partitionBy("exchange").orderBy("cal_date").rowsBetween(1, Window.unboundedFollowing)
+    # Latest day first, so that the minimum over later days is a running one.
+    later = Window.partitionBy("exchange").orderBy(F.desc("cal_date")).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("exchange")
     open_day = F.when(F.col("is_open") == 1, F.col("cal_date"))
     return dense.select(

@@ -10,9 +10,10 @@ from marketspark.functions.dates import parse_optional_yyyymmdd, parse_yyyymmdd
 from marketspark.functions.numeric import nan_to_null_all
 from marketspark.operators import bars as bar_ops
 from marketspark.operators import calendars as cal_ops
-from marketspark.plans.calendars import load_calendar
+from marketspark.plans.adjusted import CLEAN_BARS_AND_FACTORS_SQL, clean_bars_and_factors
+from marketspark.plans.calendars import CALENDAR_CTE_SQL, load_calendar
 from marketspark.session import resolve_lake
-from marketspark.sources.lake import Lake
+from marketspark.sources.lake import Lake, cut_lineage
 from marketspark.sources.vendor import read_vendor
 
 #: Every bar day with the name valid on it.
@@ -24,6 +25,27 @@ SELECT b.ts_code, b.trade_date, arg_max(n.name, n.since) AS name, max(n.since) A
 FROM b LEFT JOIN n ON n.ts_code = b.ts_code AND n.since <= b.trade_date AND (n.until IS NULL OR n.until >= b.trade_date)
 WHERE b.trade_date IS NOT NULL GROUP BY ALL"""
 
+#: Bars whose previous close disagrees with the factors of both days, or that lack one.
+AUDIT_ADJUSTMENTS_SQL = "WITH" + CLEAN_BARS_AND_FACTORS_SQL + """,
+j AS (SELECT b.ts_code, b.trade_date, close, pre_close, nullif(adj_factor, 0) AS f
+      FROM bars b LEFT JOIN factors USING (ts_code, trade_date) WHERE close IS NOT NULL AND pre_close IS NOT NULL),
+p AS (SELECT *, lag(trade_date) OVER w AS previous_date, lag(close) OVER w * lag(f) OVER w / f AS expected
+      FROM j WINDOW w AS (PARTITION BY ts_code ORDER BY trade_date))
+SELECT ts_code, trade_date, previous_date, CASE WHEN expected IS NULL THEN 'no_factor' ELSE 'mismatch' END AS finding, pre_close, expected
+FROM p WHERE previous_date IS NOT NULL AND (expected IS NULL OR abs(pre_close - expected) > 0.015)"""
+
+#: Excess growth of each code around the first session after each report.
+STUDY_ANNOUNCEMENTS_SQL = "WITH" + CLEAN_BARS_AND_FACTORS_SQL + "," + CALENDAR_CTE_SQL + """,
+s AS (SELECT cal_date, row_number() OVER (ORDER BY cal_date) AS n FROM cal WHERE exchange = 'SSE' AND is_open = 1),
+x AS (SELECT ts_code, trade_date, close / pre_close - avg(close / pre_close) OVER (PARTITION BY trade_date) AS excess
+      FROM bars WHERE close > 0 AND pre_close > 0),
+b AS (SELECT ts_code, n, excess FROM x JOIN s ON s.cal_date = x.trade_date),
+e AS (SELECT DISTINCT ts_code, try_strptime(end_date, '%Y%m%d')::DATE AS end_date, try_strptime(actual_date, '%Y%m%d')::DATE AS actual_date FROM disclosure_date),
+f AS (SELECT e.*, min(n) AS zero, min(cal_date) AS session_0 FROM e JOIN s ON s.cal_date > e.actual_date WHERE end_date IS NOT NULL GROUP BY ALL)
+SELECT f.ts_code, end_date, actual_date, session_0, sum(excess) FILTER (n < zero) AS before, sum(excess) FILTER (n = zero) AS react,
+       sum(excess) FILTER (n > zero) AS after, count(excess) AS n_bars
+FROM f LEFT JOIN b ON b.ts_code = f.ts_code AND b.n BETWEEN zero - 5 AND zero + 20 GROUP BY f.ts_code, end_date, actual_date, session_0"""
+
 #: Every bar day with the newest report period announced before it.
 KNOWN_INCOME_SQL = """
 WITH b AS (SELECT DISTINCT ts_code, try_strptime(trade_date, '%Y%m%d')::DATE AS trade_date FROM daily),
@@ -79,7 +101,7 @@ def build_period_bars(spark: SparkSession, source_root: str, lake_root: str | No
     later. ``growth`` multiplies each day's close over its previous close, which vendors give
     on the day's own price basis, so splits between days do not distort it."""
     lake = Lake(spark, resolve_lake(spark, lake_root, "periods"))
-    daily, _ = bar_ops.clean_daily(read_vendor(spark, source_root, "daily"))
+    daily = cut_lineage(bar_ops.clean_daily(read_vendor(spark, source_root, "daily"))[0])
     sessions = cal_ops.open_days(load_calendar(spark, source_root), "SSE")
     for name, unit in (("weekly", "week"), ("monthly", "month")):
         period = lambda c, unit=unit: F.date_trunc(unit, c).cast("date")
@@ -124,3 +146,48 @@ def audit_trading_gaps(spark: SparkSession, source_root: str) -> DataFrame:
     rows = rows.join(F.broadcast(day("gap_start", "first")), ["exchange", "first"]).join(F.broadcast(day("gap_end", "last")), ["exchange", "last"])
     size = (F.col("last") - F.col("first") + 1).cast("long")
     return rows.select("ts_code", "gap_start", "gap_end", size.alias("n_sessions"), "n_suspended", (size == F.col("n_suspended")).alias("explained"))
+
+
+def audit_adjustments(spark: SparkSession, source_root: str, tolerance: float = 0.015) -> DataFrame:
+    """Every bar whose previous close contradicts the adjustment factors (``mismatch``), or where
+    the factor of the bar or of the one before it is missing or zero (``no_factor``): adjusted
+    prices jump there without notice.
+
+    ``expected`` is the close of the code's previous bar on this bar's price basis. Prices are
+    rounded to cents, which ``tolerance`` allows for."""
+    bars, factors = clean_bars_and_factors(spark, source_root)
+    rows = bars.where("close is not null and pre_close is not null").select("ts_code", "trade_date", "close", "pre_close")
+    rows = rows.join(factors.select("ts_code", "trade_date", F.nullif("adj_factor", F.lit(0.0)).alias("factor")), ["ts_code", "trade_date"], "left")
+    previous = Window.partitionBy("ts_code").orderBy("trade_date")
+    expected = F.lag("close").over(previous) * F.lag("factor").over(previous) / F.col("factor")
+    rows = rows.withColumn("expected", expected).withColumn("previous_date", F.lag("trade_date").over(previous)).where("previous_date is not null")
+    finding = F.when(F.col("expected").isNull(), "no_factor").when(F.abs(F.col("pre_close") - F.col("expected")) > tolerance, "mismatch")
+    return rows.select("ts_code", "trade_date", "previous_date", finding.alias("finding"), "pre_close", "expected").where("finding is not null")
+
+
+def study_announcements(spark: SparkSession, source_root: str, before: int = 5, after: int = 20) -> DataFrame:
+    """How each security moved around every report's publication, compared with the market.
+
+    A bar's excess is its growth on the day less the mean growth of all codes that day. It is
+    summed over the ``before`` sessions ahead of the first session after publication, over that
+    session (``react``) and over the ``after`` next ones; sums without a bar are null."""
+    bars, _ = bar_ops.clean_daily(read_vendor(spark, source_root, "daily"))
+    growth = bars.where("close > 0 and pre_close > 0").select("ts_code", "trade_date", (F.col("close") / F.col("pre_close")).alias("growth"))
+    growth = cut_lineage(growth)
+    market = growth.groupBy("trade_date").agg(F.avg("growth").alias("mean"))
+    sessions = cal_ops.open_days(load_calendar(spark, source_root), "SSE").select("cal_date").distinct()
+    in_order = Window.orderBy("cal_date")
+    sessions = cut_lineage(sessions.select("cal_date", F.row_number().over(in_order).alias("n"), F.lag("cal_date", 1).over(in_order).alias("last")))
+    excess = growth.join(F.broadcast(market), "trade_date").join(F.broadcast(sessions.select(F.col("cal_date").alias("trade_date"), "n")), "trade_date")
+    excess = excess.select("ts_code", "n", (F.col("growth") - F.col("mean")).alias("excess"))
+    # Every day before a session, back to the last one, leads to it; the first takes all earlier days.
+    since = F.coalesce("last", F.lit("1990-01-01").cast("date"))
+    leads = sessions.select(F.col("cal_date").alias("session_0"), F.col("n").alias("zero"), F.explode(F.sequence(since, F.date_sub("cal_date", 1))).alias("actual_date"))
+    reports = read_vendor(spark, source_root, "disclosure_date").select("ts_code", *[parse_yyyymmdd(c).alias(c) for c in ("end_date", "actual_date")])
+    events = reports.where("end_date is not null").distinct().join(F.broadcast(leads), "actual_date")
+    around = events.withColumn("n", F.explode(F.sequence(F.col("zero") - before, F.col("zero") + after))).join(excess, ["ts_code", "n"], "left")
+    total = lambda where: F.sum(F.when(where, F.col("excess")))
+    return around.groupBy("ts_code", "end_date", "actual_date", "session_0").agg(
+        total(F.col("n") < F.col("zero")).alias("before"), total(F.col("n") == F.col("zero")).alias("react"),
+        total(F.col("n") > F.col("zero")).alias("after"), F.count("excess").alias("n_bars"),
+    )

@@ -20,6 +20,7 @@ def _csv_options(writer_or_reader):
     return (
         writer_or_reader.option("header", True)
         .option("encoding", "UTF-8")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
@@ -28,7 +29,7 @@ def _csv_options(writer_or_reader):
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as UTF-8 CSV with a header line. NULL is written as an unquoted empty
     field and the empty string as ``""``; fields holding commas, quotes or line breaks are
-    quoted; leading and trailing spaces are kept."""
+    quoted, with quotes doubled; leading and trailing spaces are kept."""
     _csv_options(df.write.mode("overwrite")).option("emptyValue", '""').csv(path)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from marketspark.sources import files
+from marketspark.sources.export import export_csv, read_csv_export
 from marketspark.sources.lake import Lake
 from marketspark.sources.pages import read_page, read_pages, store_sorted
 
@@ -93,3 +94,11 @@ def test_a_page_reads_its_own_ranges(spark, tmp_path):
     assert "PartitionFilters: [" in plan and "_range" in plan.split("PartitionFilters: [")[1].split("]")[0]
     empty = store_sorted(rows.limit(0), [F.col("n")], ["n"])
     assert read_page(spark, empty, 0, 10).count() == 0
+
+
+def test_csv_doubles_quotes(spark, tmp_path):
+    rows = [('say "x", y', ""), (None, 'a\\"b'), ("line\nbreak", " padded ")]
+    export_csv(spark.createDataFrame(rows, "a string, b string").coalesce(1), str(tmp_path / "csv"))
+    text = next((tmp_path / "csv").glob("part-*")).read_text()
+    assert '"say ""x"", y"' in text
+    assert sorted(map(str, map(tuple, read_csv_export(spark, str(tmp_path / "csv")).collect()))) == sorted(map(str, rows))

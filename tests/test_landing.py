@@ -47,8 +47,7 @@ def test_quarantine_and_older_delivery(spark, lake_root):
 
     raw = spark.createDataFrame(rows, RAW["daily"])
     lake = Lake(spark, lake_root)
-    clean, bad = bar_ops.clean_daily(raw)
-    out = L.land_by_month(lake, clean, bad, "daily").collect()
+    out = L.land_by_month(lake, raw, bar_ops.clean_daily, "daily").collect()
     assert len(out) == 1 and out[0]["close"] == 10.5 and out[0]["amount"] is None
     assert spark.read.parquet(lake.path("_quarantine/daily")).count() == 1
 

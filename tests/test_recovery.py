@@ -79,7 +79,9 @@ def test_completion_under_another_spelling_counts(spark, data_dir, lake_root, mo
     (research.names_per_bar, research.NAMES_PER_BAR_SQL),
     (research.known_income_per_bar, research.KNOWN_INCOME_SQL),
     (landing.write_trade_dates, landing.WRITE_TRADE_DATES_SQL),
-], ids=["names", "income", "days"])
+    (research.audit_adjustments, research.AUDIT_ADJUSTMENTS_SQL),
+    (research.study_announcements, research.STUDY_ANNOUNCEMENTS_SQL),
+], ids=["names", "income", "days", "adjustments", "announcements"])
 def test_job_matches_sql(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)
 
