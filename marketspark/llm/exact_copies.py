@@ -29,6 +29,13 @@ _NO_ID = (1 << 63) - 1
 _ENTRY = "digest binary, keep_id long, keep_row long, copies long"
 
 
+#: For every document with an id of its own, the smallest id with its normalised text.
+EXACT_COPIES_SQL = r"""
+WITH t AS (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS s FROM documents)
+SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size, doc_id = min(doc_id) OVER same AS kept, sha256(s) AS text_sha256
+FROM t WINDOW same AS (PARTITION BY s)"""
+
+
 class Entry(NamedTuple):
     """A live digest: the document that stays (id, row) and how many rows have its text."""
 

@@ -10,10 +10,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketspark.llm.exact_copies import CuckooIndex, Entry, digest_rows, exact_copies, update_index
+from marketspark.llm.exact_copies import EXACT_COPIES_SQL, CuckooIndex, Entry, digest_rows, exact_copies, update_index
 from marketspark.llm.filter_audit import audit_filters, failing_keys
 from marketspark.llm.hot_keys import join_groups
+from marketspark.llm.queries import document_copies
 from marketspark.llm.vector_codes import encode_vectors
+from tests.oracle import assert_same_rows
 
 
 def digest(n: int) -> bytes:
@@ -61,6 +63,10 @@ def test_copies_match_brute_force(spark):
     assert exact_copies(docs.limit(0)).count() == 0
 
 
+def test_copies_match_sql(spark, sf001):
+    assert_same_rows(document_copies(spark, sf001), EXACT_COPIES_SQL, sf001)
+
+
 def test_index_is_kept_up_to_date(spark):
     table = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
     index = update_index(added=digest_rows(table([(1, "a"), (2, "b"), (3, "b")])))
