@@ -21,7 +21,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketspark.functions.numeric import nan_to_null_all
 from marketspark.operators.bars import DAILY_COLUMNS, newest_delivery, split_on_date

@@ -11,6 +11,7 @@ import duckdb
 TABLES = (
     "stock_basic", "daily", "adj_factor", "income", "trade_cal", "us_tradecal", "us_basic", "us_daily",
     "ingestion_state", "moneyflow", "suspend_d", "new_share", "namechange", "disclosure_date", "index_basic", "macro",
+    "documents", "labels", "pages", "embeddings", "benchmark",
 )
 
 
