@@ -148,6 +148,41 @@ def test_passages_are_kept_once(spark):
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_sentences_keep_names_and_other_scripts_whole():
+    assert sentences("I met Anna in Paris last week. Она была в Москве! \u201cGo.\u201d he said") == ["I met Anna in Paris last week. ", "Она была в Москве! ", "\u201cGo.\u201d ", "he said"]
+    assert sentences("今天天气很好。我们去公园！3.5 km\n\nNext") == ["今天天气很好。", "我们去公园！", "3.5 km\n\n", "Next"]
+    assert sentences("") == []
+
+
+def test_removed_sentences_match_every_run_compared(spark):
+    rng = random.Random(12)
+    pool = [" ".join(prose(rng, rng.randint(1, 4))).capitalize() + rng.choice([".", "!", " Anna."]) for _ in range(9)]
+    texts = [" ".join(rng.choices(pool, k=rng.randint(0, 12))) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    places = {}
+    cut = [[s.strip() for s in sentences(t)] for t in texts]
+    for d, own in enumerate(cut):
+        for a in range(len(own)):
+            for b in range(a + 2, len(own) + 1):
+                if len(" ".join(own[a:b]).split()) >= 8:
+                    places.setdefault(tuple(own[a:b]), []).append((d, a, b))
+    gone = {(d, i) for found in places.values() for d, a, b in found[1:] for i in range(a, b)}
+    assert len(gone) > 50
+    for r in remove_repeats(docs, least_words=8).collect():
+        left = [s for i, s in enumerate(cut[r.doc_id]) if (r.doc_id, i) not in gone]
+        assert r.text.split() == " ".join(left).split() and r.removed_sentences == len(cut[r.doc_id]) - len(left)
+
+
+def test_runs_begin_inside_a_sentence_only_where_another_text_begins_one(spark):
+    rest = "in Paris saw the river and the old bridge there. They walked on until the lamps were lit."
+    texts = [f"Yesterday Anna {rest}", f"Today Anna {rest}", "Unrelated words."]
+    clean = lambda rows: [r.text for r in remove_repeats(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), least_words=12).orderBy("doc_id").collect()]
+    assert clean(texts) == texts
+    assert clean([*texts[:2], f"Anna {rest}"]) == [texts[0], "Today ", ""]
+    chinese = "今天天气很好我们一起去公园散步。晚上大家回家吃饭看电视。"
+    assert clean([chinese, f"他说得对。{chinese}"]) == [chinese, "他说得对。"]
+
+
 def test_simhash_bits():
     h = words([" ".join(prose(random.Random(1), 50))]).hashes
     for size in (1, 8, 17):
