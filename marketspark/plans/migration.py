@@ -34,8 +34,9 @@ def migrate_day_files(spark: SparkSession, store_root: str, lake_root: str, data
     lake, reports = Lake(spark, lake_root), []
     day = parse_yyyymmdd("trade_date")
     for name in datasets:
-        columns = RAW[name].fieldNames()
-        old = spark.read.schema(RAW[name]).option("recursiveFileLookup", "true").parquet(f"{store_root.rstrip('/')}/{name}")
+        reader = spark.read.option("recursiveFileLookup", "true")
+        old = (reader.schema(RAW[name]) if name in RAW else reader).parquet(f"{store_root.rstrip('/')}/{name}")
+        columns = old.columns
         lake.write_by_month(old, name, day)
         month = F.trunc(day, "month").alias("month")
         before = month_digests(old.select("*", month), columns).withColumnsRenamed({"n_rows": "old_rows", "digest": "old_digest"})
