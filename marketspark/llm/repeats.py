@@ -26,19 +26,23 @@ from marketspark.sources.lake import cut_lineage
 
 LEAST_WORDS = 25
 LEAST_SENTENCES = 2
-#: A part of a text ends with a sentence (its mark, or its line), or, in the group, before a
+#: Where a part of a text ends: after a sentence's mark, or its line, or, in the group, before a
 #: Latin, Greek or Cyrillic capital inside a sentence.
-_PART = re.compile(r"""[^\n]*?(?:(?:[.!?…]+["'”’»)\]]*(?=\s)|[。！？]+[”’」』）]*|\n|$)\s*|(?<=\w)([^\S\n]+)(?=[A-ZÀ-ÖØ-ÞΑ-ΩЀ-Я]))""")
+_CUT = re.compile(
+    r"""[.!?…。！？\s](?:(?<=[.!?…])[.!?…]*["'”’»)\]]*\s+|(?<=[。！？])[。！？]*[”’」』）]*\s*|(?<=\n)\s*"""
+    r"""|(?<=\w\s)([^\S\n]*)(?=[A-ZÀ-ÖØ-ÞΑ-ΩЀ-Я]))"""
+)
 #: Thai, Lao, Burmese, Khmer, Japanese and Chinese are written without spaces; two characters count as a word.
 _UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
 
 
 def text_parts(text: str) -> tuple[list[str], np.ndarray]:
     """The parts of a text, which joined are the text, and which of them end a sentence."""
-    found = [(m.group(), m.lastindex is None) for m in _PART.finditer(text) if m.group()]
-    ends = np.array([e for _, e in found], np.bool_)
-    ends[-1:] = True
-    return [p for p, _ in found], ends
+    found = [(m.end(), m.lastindex is None) for m in _CUT.finditer(text)]
+    if text and (not found or found[-1][0] < len(text)):
+        found.append((len(text), True))
+    cuts = [0, *(at for at, _ in found)]
+    return [text[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)], np.array([end for _, end in found], np.bool_)
 
 
 def sentences(text: str) -> list[str]:
@@ -52,9 +56,11 @@ def spans(text: str, least_words: int = LEAST_WORDS) -> list[tuple[int, int, int
     """``(hash, first, end, whole)`` of the shortest long enough runs that begin at each part of
     the text, or end with each sentence. Runs end with a sentence; ``whole`` ones begin one."""
     parts, closes = text_parts(text)
-    unspaced = not text.isascii() and _UNSPACED.search(text)
-    size = (lambda p: len(p.split()) + len(_UNSPACED.findall(p)) // 2) if unspaced else (lambda p: len(p.split()))
-    counts = np.array([0, *map(size, parts)]).cumsum()
+    words = [p.split() for p in parts]
+    sizes = np.array([0, *map(len, words)])
+    if not text.isascii() and _UNSPACED.search(text):
+        sizes[1:] += [len(_UNSPACED.findall(p)) // 2 for p in parts]
+    counts = sizes.cumsum()
     closed = np.concatenate([[0], closes.cumsum()])
     if counts[-1] < least_words or closed[-1] < LEAST_SENTENCES:
         return []
@@ -65,10 +71,11 @@ def spans(text: str, least_words: int = LEAST_WORDS) -> list[tuple[int, int, int
     after = np.searchsorted(stops, least)
     most = np.minimum(np.searchsorted(counts, counts[stops] - least_words, "right"), np.searchsorted(closed, closed[stops] - LEAST_SENTENCES, "right")) - 1
     before = np.searchsorted(begins, most, "right") - 1
-    onward = np.stack([first[after < len(stops)], stops[after[after < len(stops)]]])
-    backward = np.stack([begins[before[before >= 0]], stops[before >= 0]])
-    a, b = np.unique(np.concatenate([onward, backward], axis=1), axis=1)
-    marks = np.frombuffer(b"".join(hashlib.blake2b(" ".join(p.split()).encode("utf-8", "surrogatepass"), digest_size=8).digest() for p in parts), np.uint64)
+    onward, backward = after < len(stops), before >= 0
+    runs = np.concatenate([first[onward] << 32 | stops[after[onward]], begins[before[backward]] << 32 | stops[backward]])
+    runs = np.unique(runs)
+    a, b = runs >> 32, runs & 0xFFFFFFFF
+    marks = np.frombuffer(b"".join(hashlib.blake2b(" ".join(w).encode("utf-8", "surrogatepass"), digest_size=8).digest() for w in words), np.uint64)
     # A polynomial over the parts' hashes: running sums give it for any run.
     powers = np.cumprod(np.full(len(parts) + 1, 0xD6E8FEB86659FD93, np.uint64))
     inverse = np.cumprod(np.full(len(parts) + 1, pow(0xD6E8FEB86659FD93, -1, 1 << 64), np.uint64))
