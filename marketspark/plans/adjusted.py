@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketspark.functions.dates import parse_yyyymmdd
 from marketspark.operators.adjust import ADJUSTED_COLUMNS, adjusted_prices, anchored_prices, attach_factors, factor_anchors, reconcile_closes
 from marketspark.operators.bars import clean_adj_factor, clean_daily
 from marketspark.session import resolve_lake
-from marketspark.sources.lake import Lake, cut_lineage, month_keys
+from marketspark.sources.lake import DEALT, Lake, cut_lineage, deal_by_month, month_keys
 from marketspark.sources.vendor import read_vendor
 
 ADJUSTED_VIEW = "v_daily_adj"
@@ -83,9 +84,10 @@ FROM c GROUP BY 1"""
 
 
 def clean_bars_and_factors(
-    spark: SparkSession, source_root: str, start: str | None = None, end: str | None = None
+    spark: SparkSession, source_root: str, start: str | None = None, end: str | None = None, dealt: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """Newest-delivery bars and distinct factors, optionally limited to ``[start, end]``.
+    """Newest-delivery bars and distinct factors, optionally limited to ``[start, end]``, and
+    ``dealt`` out by month when both are only to be written.
 
     The bounds are also applied to the raw ``YYYYMMDD`` text, which orders like the date it
     names, so the range reaches the Parquet scan as a pushed filter."""
@@ -96,8 +98,11 @@ def clean_bars_and_factors(
         hi = end.replace("-", "") if end else "99999999"
         daily = daily.where(F.col("trade_date").between(lo, hi))
         adj = adj.where(F.col("trade_date").between(lo, hi))
-    bars, _ = clean_daily(daily)
-    factors, _ = clean_adj_factor(adj)
+    by = DEALT if dealt else ()
+    if dealt:
+        daily, adj = (deal_by_month(raw, parse_yyyymmdd("trade_date")) for raw in (daily, adj))
+    bars, _ = clean_daily(daily, by)
+    factors, _ = clean_adj_factor(adj, by)
     return bars, factors
 
 

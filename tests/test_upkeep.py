@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketspark.operators.adjust import ADJUSTED_COLUMNS, adjusted_prices
 from marketspark.plans import adjusted, event_years, histories
-from marketspark.sources.lake import Lake
+from marketspark.sources.lake import Lake, month_keys
 
 SHARES = "ts_code string, sub_code string, name string, ipo_date string, issue_date string, price double, amount double"
 NAMES = "ts_code string, name string, start_date string, end_date string, ann_date string, change_reason string"
@@ -125,3 +125,24 @@ def test_a_lower_factor_and_a_vanished_bar_are_followed(spark, lake_root):
     found = {(r.ts_code, r.trade_date): r.qfq_close for r in lake.read_table("adjusted_daily").collect()}
     assert found == {("A", jan): pytest.approx(5.0), ("A", feb): 10.0, ("B", jan): 10.0, ("B", mar): 10.0}
     assert {p: t for p, t in written(lake_root, "adjusted_daily").items() if "month=3" in p} == untouched
+
+
+def test_stopped_adjustment_keeps_only_what_prices_follow_from(spark, lake_root, monkeypatch):
+    lake, day = Lake(spark, lake_root), dt.date(2024, 1, 2)
+    bars = spark.createDataFrame([(c, day, *[p] * 5, 0.0, 0.0, 1.0, 1.0) for c, p in (("A", 10.0), ("B", 20.0))],
+                                 "ts_code string, trade_date date, open double, high double, low double, close double, pre_close double, change double, pct_chg double, vol double, amount double")
+    factors = spark.createDataFrame([("A", day, 2.0), ("B", day, 4.0)], "ts_code string, trade_date date, adj_factor double")
+    prices = adjusted_prices(bars, factors)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Lake, "_overwrite", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            lake.replace_partitions(prices.select("*", *month_keys("trade_date")), "adjusted_daily", ("year", "month"))
+    pending = spark.read.option("recursiveFileLookup", "true").parquet(f"{lake_root}/_pending/adjusted_daily")
+    assert pending.columns == [*ADJUSTED_COLUMNS[:13], "year", "month"]
+    lake.finish_pending("adjusted_daily")
+    assert lake.read_table("adjusted_daily").columns == list(ADJUSTED_COLUMNS)
+    assert rows_of(lake.read_table("adjusted_daily")) == rows_of(prices)
