@@ -18,7 +18,7 @@ from marketspark.plans.adjusted import refresh_adjusted
 from marketspark.plans.calendars import load_calendar
 from marketspark.plans.indices import resume_indices
 from marketspark.plans.landing import replace_days
-from marketspark.sources.lake import Lake, cut_lineage, load_log_rows, union_all
+from marketspark.sources.lake import DEALT, Lake, cut_lineage, deal_by_month, load_log_rows, union_all
 from marketspark.sources.vendor import read_vendor
 
 
@@ -52,13 +52,17 @@ def days_to_fetch(spark: SparkSession, source_root: str, lake: Lake, start: str,
     return days.join(done, ["dataset", "trade_date"], "left_anti")
 
 
-def vendor_rows(spark: SparkSession, source_root: str, dataset: str, start: str, end: str) -> DataFrame:
+def vendor_rows(spark: SparkSession, source_root: str, dataset: str, start: str, end: str, dealt: bool = False) -> DataFrame:
     """The vendor's rows of ``dataset`` in ``[start, end]``, typed: the newest delivery per code
-    and day for daily bars, every row for suspensions, the distinct rows for the others."""
+    and day for daily bars, every row for suspensions, the distinct rows for the others. For a
+    first load of many months they can be ``dealt`` out by month, ready to be written."""
     raw = read_vendor(spark, source_root, dataset).where(raw_date_text_range("trade_date", start, end))
+    by = DEALT if dealt else ()
+    raw = deal_by_month(raw, parse_yyyymmdd("trade_date")) if dealt else raw
     if dataset == "daily":
-        return clean_daily(raw)[0]
-    return nan_to_null_all(split_on_date(raw if dataset == "suspend_d" else raw.distinct(), "trade_date")[0])
+        return clean_daily(raw, by)[0]
+    rows = raw if dataset == "suspend_d" else raw.distinct()
+    return nan_to_null_all(split_on_date(rows.drop(*by), "trade_date")[0])
 
 
 def days_to_adjust(lake: Lake) -> DataFrame:

@@ -79,3 +79,13 @@ def test_update_finishes_what_a_stopped_run_left(spark, tmp_path, monkeypatch):
     run(spark, source, lake)
     assert lake.read_table("adjusted_daily").count() == lake.read_table("daily").where(F.col("close") == 10).count() == 3
     assert read_levels(lake).count() == 15
+
+
+@pytest.mark.parametrize("name", update.FEEDS)
+def test_history_dealt_by_month_is_the_same_and_shuffled_once(spark, odd_dir, tmp_path, name):
+    load = lambda **how: update.vendor_rows(spark, odd_dir, name, "1990-01-01", "2024-11-30", **how)
+    dealt, lake = load(dealt=True), Lake(spark, str(tmp_path / "lake"))
+    assert dealt._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    lake.write_by_month(dealt, name, dealt=True)
+    rows = lambda df: sorted(map(repr, df.collect()))
+    assert rows(lake.read_table(name)) == rows(load())
